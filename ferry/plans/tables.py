@@ -69,3 +69,10 @@ FEED_POSTS_COLUMNS = [
     "post_id", "author_id", "title", "body", "lang", "status", "like_count", "is_deleted",
     "created_at", "updated_at",
 ]
+
+# Declared schemas of the change files and transition files read as streams.
+FEED_SCHEMA = (
+    "file_name string, arrived_at timestamp_ntz, id string, booth_id string, voter_id string, "
+    "sir_verified tinyint, sir_verified_by string, sir_status string, positive int, file_path string, "
+    "created_at timestamp_ntz, updated_at timestamp_ntz"
+)

@@ -80,11 +80,14 @@ def _type_ddl(dtype: DataType | None) -> str | None:
 class VersionedTable:
     """A destination table under ``root`` whose versions are published atomically."""
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 16, new: bool = False):
+        """``new`` says ``root`` was just created for this run and holds no table yet."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.default_buckets = n_buckets
         self._ready = False
+        self._new = new
+        self._last: Version | None = None
 
     # ------------------------------------------------------------ reading
 
@@ -117,6 +120,8 @@ class VersionedTable:
 
     def current(self) -> Version | None:
         """The newest committed version, or ``None`` for a table never published."""
+        if self._new and self._last is None:
+            return None
         m = self._manifests()
         if m is None:
             return None
@@ -138,6 +143,8 @@ class VersionedTable:
 
     def cursor(self, job: str) -> Cursor | None:
         """The cursor ``job`` last published here, as text in its column types."""
+        if self._new and self._last is None:
+            return None
         m = self._manifests()
         if m is None:
             return None
@@ -183,9 +190,11 @@ class VersionedTable:
         marker = self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1)
         marker.write.mode("errorifexists").parquet(
             f"{self.root}/manifest/version={version}/writer={writer}")
+        self._new = False
         winner = self.current()
         if winner is None or winner.version != version or winner.writer != writer:
             raise ConcurrentWriteError(f"{self.root}: version {version} was published by another writer")
+        self._last = winner
         return winner
 
     def create(self, rows: DataFrame, key: str, n_buckets: int | None = None,
@@ -228,7 +237,9 @@ class VersionedTable:
         hold delta keys are read and rewritten. Columns of the delta that the
         table lacks are added as NULL columns first.
         """
-        prev = self.current()
+        # This writer's own last version; a concurrent publish of the same
+        # number is caught when the new manifest is read back.
+        prev = self._last or self.current()
         if prev is None:
             base_schema = schema_if_new or delta.schema
             prev = self.create_empty(base_schema, key)
