@@ -38,6 +38,12 @@ def _none(v):
     return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
 
 
+def _int(v):
+    """A count or duration as a Python int (pandas holds integer columns with NULLs as floats)."""
+    v = _none(v)
+    return None if v is None else int(v)
+
+
 def fold_status(state: dict | None, marks: pd.DataFrame) -> dict | None:
     """Apply a job's new marks (sorted by ``seq``) to its state; ``None`` until it first runs."""
     if state is not None and state.get("last_seq") is not None:
@@ -61,8 +67,8 @@ def fold_status(state: dict | None, marks: pd.DataFrame) -> dict | None:
     if not ok.empty:
         last_ok = ok.iloc[-1]
         state["last_sync_at"] = last_ok["event_at"]
-        state["last_sync_rows"] = _none(last_ok["n_rows"])
-        state["last_sync_duration_ms"] = _none(last_ok["duration_ms"])
+        state["last_sync_rows"] = _int(last_ok["n_rows"])
+        state["last_sync_duration_ms"] = _int(last_ok["duration_ms"])
         state["total_rows_synced"] = int(state["total_rows_synced"] or 0) + int(ok["n_rows"].fillna(0).sum())
         state["consecutive_errors"] = int((err["seq"] > last_ok["seq"]).sum())
         state["last_error"] = None

@@ -111,3 +111,41 @@ def test_error_pattern_masks_digits_and_keeps_the_first_line(spark):
     msgs = [("Timeout after 30s on host db-12\nstack trace 99",), ("  Deadlock   found: txn 4411 ",), (None,)]
     got = [r[0] for r in spark.createDataFrame(msgs, "m string").select(error_pattern(F.col("m"))).collect()]
     assert got == ["Timeout after #s on host db-#", "Deadlock found: txn #", None]
+
+
+def test_status_fold_over_any_batches_equals_the_rollup(spark):
+    import pandas as pd
+
+    from ferry.operators.runs import TRANSITION_SCHEMA, status_rollup
+    from ferry.streaming.status import fold_status
+
+    rnd = random.Random(11)
+    kinds = ["idle", "running", "success", "error", "running", "success", "running"]
+    rows = []
+    for job in ("a", "b", "c"):
+        for seq in range(1, 25):
+            kind = rnd.choice(kinds)
+            ok = kind == "success"
+            rows.append({"table_name": job, "seq": seq, "kind": kind,
+                         "event_at": T0 + dt.timedelta(minutes=seq),
+                         "n_rows": rnd.randint(0, 50) if ok else None,
+                         "duration_ms": rnd.randint(1, 999) if ok else None,
+                         "error": f"failure {seq}" if kind == "error" else None})
+    cols = [c.split()[0] for c in TRANSITION_SCHEMA.split(", ")]
+    want = {r["table_name"]: r.asDict() for r in status_rollup(
+        spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], TRANSITION_SCHEMA)).collect()}
+    for job in ("a", "b", "c"):
+        marks = pd.DataFrame([r for r in rows if r["table_name"] == job])
+        state, start = None, 0
+        while start < len(marks):
+            stop = start + rnd.randint(1, 6)
+            state = fold_status(state, marks.iloc[start:stop].reset_index(drop=True))
+            start = stop
+        if job not in want:
+            assert state is None or not state.get("started")
+            continue
+        for field in ("status", "last_sync_duration_ms", "last_sync_rows", "last_error",
+                      "consecutive_errors", "total_rows_synced"):
+            assert state[field] == want[job][field], (job, field)
+        # The state is stored in bigint fields, so counts must be ints, not pandas floats.
+        assert all(state[f] is None or type(state[f]) is int for f in ("last_sync_duration_ms", "last_sync_rows"))
