@@ -5,9 +5,10 @@ keys, even with NULL; unlisted columns keep their value on update and take
 their default on insert. ``insert_ignore`` adds only absent keys. Both are
 idempotent: applying the same delta twice equals applying it once.
 
-The destination is scanned with a left join against the delta and an anti
-join for the new keys, so when the delta is small (the usual poll) Spark's
-size-checked broadcast keeps the destination from being shuffled at all.
+The destination is scanned with a left join against the delta, and its keys
+are semi-joined against the delta keys to find which delta keys are new, so
+when the delta is small (the usual poll) Spark's size-checked broadcast of
+the delta keeps the destination from being shuffled or broadcast at all.
 """
 
 from __future__ import annotations
@@ -39,6 +40,19 @@ def default_column(name: str, schema: StructType, defaults: Mapping[str, Any] |
     return F.lit(value).cast(dtype)
 
 
+def existing_keys(dest: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The delta keys (one column of ``keys``) that ``dest`` holds, as column ``_ferry_k``.
+
+    The destination is semi-joined against the delta keys, so the side Spark
+    may broadcast is the delta, never the destination; the result is no
+    larger than the delta, and the anti join that finds new keys then joins
+    two delta-sized inputs.
+    """
+    k = keys.columns[0]
+    return (dest.select(quoted(key).alias("_ferry_k"))
+            .join(keys, F.col("_ferry_k") == F.col(k), "left_semi"))
+
+
 def upsert(dest: DataFrame, delta: DataFrame, key: str, columns: Sequence[str] | None = None,
            defaults: Mapping[str, Any] | None = None, newer_only: str | None = None) -> DataFrame:
     """Merge ``delta`` into ``dest`` by ``key``.
@@ -74,8 +88,8 @@ def upsert(dest: DataFrame, delta: DataFrame, key: str, columns: Sequence[str] |
         for c in schema.names
     ])
 
-    dest_keys = dest.select(quoted(key).alias("_ferry_k"))
-    added = incoming.join(dest_keys, F.col(_prefixed(key)) == F.col("_ferry_k"), "left_anti").select(*[
+    matched = existing_keys(dest, incoming.select(F.col(_prefixed(key))), key)
+    added = incoming.join(matched, F.col(_prefixed(key)) == F.col("_ferry_k"), "left_anti").select(*[
         F.col(_prefixed(c)).alias(c) if c in listed else default_column(c, schema, defaults).alias(c)
         for c in schema.names
     ])
@@ -89,12 +103,9 @@ def insert_ignore(dest: DataFrame, delta: DataFrame, key: str,
     New rows carry only the key; other columns take ``defaults`` (else NULL).
     """
     schema = dest.schema
-    new_keys = (
-        delta.where(quoted(key).isNotNull())
-        .select(quoted(key).cast(schema[key].dataType).alias(key))
-        .distinct()
-        .join(dest.select(quoted(key).alias(key)), on=key, how="left_anti")
-    )
+    keys = delta.where(quoted(key).isNotNull()).select(quoted(key).cast(schema[key].dataType).alias(key)).distinct()
+    matched = existing_keys(dest, keys, key)
+    new_keys = keys.join(matched, F.col(key) == F.col("_ferry_k"), "left_anti")
     added = new_keys.select(*[
         quoted(c) if c == key else default_column(c, schema, defaults).alias(c) for c in schema.names
     ])
