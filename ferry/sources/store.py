@@ -5,15 +5,17 @@ A destination folder holds immutable data folders and a manifest of versions::
     <root>/data/<write-id>/ferry_bucket=<b>/part-*.parquet
     <root>/manifest/version=<n>/writer=<write-id>/part-*.parquet
 
-Rows are spread over a fixed number of buckets by a hash of the key. A write
+Rows are spread over buckets by a hash of the key; the first version fixes
+the number of buckets from its size (see ``rows_per_bucket``). A write
 stages its rows, rewrites only the buckets the delta touches into a new data
 folder, and then writes one manifest row naming the data folder of every
 bucket plus the writing job's cursor. The manifest row is written last:
 a reader that picks the newest committed manifest sees the old version or the
 new one, never a mix, and the cursor always describes the rows published with
 it. A failed write leaves an unreferenced data folder and the previous
-version readable. One writer per destination is supported; a second writer
-that publishes the same version number is detected and rejected.
+version readable. One writer per destination is supported: a writer that
+finds its version number taken refuses to publish, and if two publish the
+same number at once the earlier manifest wins and the later writer fails.
 
 Cursors are stored as text together with the Spark type of their column and
 are cast back to that type before any comparison, so a numeric key keeps
@@ -80,11 +82,18 @@ def _type_ddl(dtype: DataType | None) -> str | None:
 class VersionedTable:
     """A destination table under ``root`` whose versions are published atomically."""
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 16, new: bool = False):
-        """``new`` says ``root`` was just created for this run and holds no table yet."""
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 16, new: bool = False,
+                 rows_per_bucket: int = 2_000_000):
+        """``new`` says ``root`` was just created for this run and holds no table yet.
+
+        ``n_buckets`` is the least number of buckets; a first version with
+        more rows gets one bucket per ``rows_per_bucket`` rows, so a merge
+        rewrites small buckets however large the table grows.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.default_buckets = n_buckets
+        self.rows_per_bucket = max(1, rows_per_bucket)
         self._ready = False
         self._new = new
         self._last: Version | None = None
@@ -125,7 +134,7 @@ class VersionedTable:
         m = self._manifests()
         if m is None:
             return None
-        row = m.orderBy(F.col("version").desc(), F.col("writer")).limit(1).collect()
+        row = m.orderBy(F.col("version").desc(), F.col("published_at"), F.col("writer")).limit(1).collect()
         return self._row_to_version(row[0]) if row else None
 
     def exists(self) -> bool:
@@ -148,7 +157,7 @@ class VersionedTable:
         m = self._manifests()
         if m is None:
             return None
-        row = m.where(F.col("job") == job).orderBy(F.col("version").desc(), F.col("writer")).limit(1).collect()
+        row = m.where(F.col("job") == job).orderBy(F.col("version").desc(), F.col("published_at"), F.col("writer")).limit(1).collect()
         if not row or (row[0]["cursor_ts"] is None and row[0]["cursor_key"] is None):
             return None
         return Cursor(row[0]["cursor_ts"], row[0]["cursor_key"])
@@ -183,6 +192,10 @@ class VersionedTable:
                  cursor_types: tuple[str | None, str | None], batch_id: int | None) -> Version:
         version = (previous.version if previous else 0) + 1
         writer = uuid.uuid4().hex
+        if not self._new:
+            m = self._manifests()
+            if m is not None and m.where(F.col("version") >= version).limit(1).count():
+                raise ConcurrentWriteError(f"{self.root}: version {version} was published by another writer")
         row = [(list(paths), schema.json(), key, n_buckets, job,
                 None if cursor is None or cursor.ts is None else str(cursor.ts), cursor_types[0],
                 None if cursor is None or cursor.key is None else str(cursor.key), cursor_types[1],
@@ -203,7 +216,7 @@ class VersionedTable:
         """Publish ``rows`` as the first version (bucketed by ``key``)."""
         if self.current() is not None:
             raise FileExistsError(f"{self.root} already holds a table")
-        b = n_buckets or self.default_buckets
+        b = n_buckets or max(self.default_buckets, -(-rows.count() // self.rows_per_bucket))
         paths = self._write_buckets(rows, key, b, list(range(b)))
         return self._publish(None, paths, rows.schema, key, b, job, cursor, cursor_types, None)
 

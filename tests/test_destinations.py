@@ -135,3 +135,12 @@ def test_second_writer_of_a_version_is_rejected(spark, tmp_path):
     # ``t`` still believes version 1 is current and publishes version 2 again.
     with pytest.raises(ConcurrentWriteError):
         t.merge(spark.createDataFrame([("k2", 2)], "id string, v int"), "id")
+
+
+def test_bucket_count_grows_with_the_first_version(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "big"), n_buckets=4, new=True, rows_per_bucket=10)
+    v = t.create(spark.range(95).selectExpr("cast(id as string) as id", "id as v"), key="id")
+    assert v.n_buckets == 10
+    t.merge(spark.createDataFrame([("3", 300)], "id string, v int"), "id")
+    got = {r["id"]: r["v"] for r in t.read().collect()}
+    assert len(got) == 95 and got["3"] == 300
