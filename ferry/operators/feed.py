@@ -47,6 +47,27 @@ def file_manifest(feed: DataFrame, key: str = "id", wm: str = "updated_at",
     )
 
 
+def arrival_delay(feed: DataFrame, wm: str = "updated_at", arrival: str = "arrived_at",
+                  late_after_s: int = 3600) -> DataFrame:
+    """Per arrival day: how long distinct changes took to arrive after their change time.
+
+    ``mean_delay_s`` and ``max_delay_s`` are seconds from change to arrival;
+    ``n_late`` counts changes that arrived more than ``late_after_s`` seconds
+    after their change time and ``n_early`` those stamped after their arrival
+    (clock skew at the source). One partial aggregate per day.
+    """
+    delay_us = F.expr(f"timestampdiff(MICROSECOND, `{wm}`, `{arrival}`)")
+    d = (feed.where(quoted(wm).isNotNull()).distinct()
+         .select(F.to_date(quoted(arrival)).alias("day"), delay_us.alias("_us")))
+    return d.groupBy("day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_changes"),
+        (F.avg("_us") / F.lit(1_000_000.0)).alias("mean_delay_s"),
+        F.floor(F.max("_us") / F.lit(1_000_000)).cast("bigint").alias("max_delay_s"),
+        F.count_if(F.col("_us") > F.lit(late_after_s * 1_000_000)).cast("bigint").alias("n_late"),
+        F.count_if(F.col("_us") < 0).cast("bigint").alias("n_early"),
+    )
+
+
 def distinct_keys_per_day(feed: DataFrame, key: str = "id", day_of: str = "arrived_at",
                           rsd: float = 0.01) -> DataFrame:
     """Per arrival day: exact row count and a HyperLogLog estimate of distinct keys."""

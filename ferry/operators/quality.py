@@ -100,6 +100,39 @@ def group_count_compare(source: DataFrame, replica: DataFrame, group: str) -> Da
         src.alias("source_rows"), rep.alias("replica_rows"), (src - rep).alias("diff"))
 
 
+def group_freshness(source: DataFrame, replica: DataFrame, key: str, wm: str, group: str,
+                    filters: Sequence[str | None]) -> DataFrame:
+    """Per group: newest qualifying source change, newest copy change, the lag and the rows behind.
+
+    ``pending_rows`` counts qualifying source rows that the copy lacks or
+    holds with an older (or NULL) change time. Both sides are aggregated per
+    group before the group join; only the row-level pending check joins on
+    the key.
+    """
+    q = qualifying(source, wm, filters).select(quoted(key).alias("_k"), quoted(group).alias("_g"),
+                                               quoted(wm).alias("_w"))
+    r = replica.select(quoted(key).alias("_k"), quoted(wm).alias("_rw"))
+    behind = (q.join(r, on="_k", how="left")
+              .where(F.col("_rw").isNull() | (F.col("_rw") < F.col("_w"))))
+    src = q.groupBy("_g").agg(F.max("_w").alias("source_latest"))
+    pend = behind.groupBy(F.col("_g").alias("_pg")).agg(F.count(F.lit(1)).alias("_pending"))
+    rep = replica.groupBy(quoted(group).alias("_g2")).agg(F.max(quoted(wm)).alias("replica_latest"))
+    joined = (src.join(rep, src["_g"].eqNullSafe(rep["_g2"]), "full_outer")
+              .withColumn("_gk", F.coalesce(F.col("_g"), F.col("_g2")))
+              .withColumn("_gnull", F.col("_g").isNull() & F.col("_g2").isNull()))
+    out = joined.join(pend, joined["_gk"].eqNullSafe(pend["_pg"]), "left")
+    out = out.select(
+        F.col("_gk").alias(group),
+        F.col("source_latest").cast("timestamp_ntz").alias("source_latest"),
+        F.col("replica_latest").cast("timestamp_ntz").alias("replica_latest"),
+        F.coalesce(F.col("_pending"), F.lit(0)).cast("bigint").alias("pending_rows"),
+    )
+    # On timestamp_ntz the difference does not depend on the session time zone.
+    lag = F.expr("timestampdiff(MICROSECOND, replica_latest, source_latest)")
+    return out.select(group, "source_latest", "replica_latest",
+                      F.floor(lag / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"), "pending_rows")
+
+
 # Row rules checked before replication, in order; a row reports the first it breaks.
 def quarantine_reasons(key: str = "id", wm: str = "updated_at", created: str = "created_at",
                        flag: str = "sir_verified") -> list[tuple[str, Column]]:

@@ -64,3 +64,19 @@ t AS (SELECT sum(n) AS total FROM c)
 SELECT booth_id, CAST(n AS DOUBLE) / total AS share FROM c, t
 WHERE booth_id IS NOT NULL AND CAST(n AS DOUBLE) / total >= 0.02
 """
+
+
+def arrival_delay_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day: delay from change to arrival of distinct voter changes, late and early counts."""
+    return feed.arrival_delay(_feed(spark, tables_dir))
+
+
+ARRIVAL_DELAY_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM voter_change_feed WHERE updated_at IS NOT NULL),
+x AS (SELECT CAST(arrived_at AS DATE) AS day, epoch_us(arrived_at) - epoch_us(updated_at) AS us FROM d)
+SELECT day, CAST(count(*) AS BIGINT) AS n_changes, avg(us) / 1000000.0 AS mean_delay_s,
+       CAST(floor(max(us) / 1000000) AS BIGINT) AS max_delay_s,
+       CAST(count(*) FILTER (WHERE us > 3600000000) AS BIGINT) AS n_late,
+       CAST(count(*) FILTER (WHERE us < 0) AS BIGINT) AS n_early
+FROM x GROUP BY 1
+"""

@@ -118,3 +118,24 @@ FROM booth_voter
 WHERE updated_at IS NULL OR updated_at < created_at OR NOT regexp_full_match(id, '[0-9A-Z]{26}')
    OR (sir_verified IS NOT NULL AND sir_verified NOT IN (0, 1))
 """
+
+
+def replica_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per booth: newest verified change in the roll and in the copy, the lag and the rows behind."""
+    return quality.group_freshness(_source(spark, tables_dir), _replica(spark, tables_dir),
+                                   VOTER_KEY, VOTER_WM, "booth_id", VOTER_FILTERS)
+
+
+REPLICA_FRESHNESS_SQL = f"""
+WITH {QUALIFYING_CTE},
+s AS (SELECT booth_id AS g, max(updated_at) AS source_latest FROM q GROUP BY 1),
+r AS (SELECT booth_id AS g, max(updated_at) AS replica_latest FROM booth_voter_replica GROUP BY 1),
+p AS (SELECT q.booth_id AS g, count(*) AS n FROM q LEFT JOIN booth_voter_replica c ON q.id = c.id
+      WHERE c.id IS NULL OR c.updated_at IS NULL OR c.updated_at < q.updated_at GROUP BY 1),
+j AS (SELECT coalesce(s.g, r.g) AS booth_id, s.source_latest, r.replica_latest
+      FROM s FULL OUTER JOIN r ON s.g IS NOT DISTINCT FROM r.g)
+SELECT j.booth_id, j.source_latest, j.replica_latest,
+       CAST(floor((epoch_us(j.source_latest) - epoch_us(j.replica_latest)) / 1000000) AS BIGINT) AS lag_seconds,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS pending_rows
+FROM j LEFT JOIN p ON j.booth_id IS NOT DISTINCT FROM p.g
+"""
