@@ -74,7 +74,14 @@ def test_backlog_and_null_watermarks_of_the_voter_job(spark, small_dir):
     assert {r["table_name"]: r["n_rows"] for r in rj.null_watermark_rows(spark, small_dir).collect()}["booth_voter"] == nulls
 
 
-def test_every_enabled_job_reports_one_outcome(spark, small_dir):
+def test_every_enabled_job_reports_one_outcome_that_agrees_with_its_backlog(spark, small_dir):
     out = rj.sync_all_jobs(spark, small_dir).collect()
     enabled = {r[0] for r in _duck(small_dir).execute("SELECT table_name FROM sync_jobs WHERE enabled").fetchall()}
     assert sorted(r["table_name"] for r in out) == sorted(enabled)
+    backlog = {r["table_name"]: r["pending_rows"] for r in rj.backlog_size(spark, small_dir).collect()}
+    ok = {r["table_name"]: r["rows_synced"] for r in out if r["status"] == "success"}
+    failed = {r["table_name"] for r in out if r["status"] == "error"}
+    # Both apply the same job rules: runnable jobs copy exactly their backlog; the rest fail with a message.
+    assert ok == backlog
+    assert failed == enabled - set(backlog)
+    assert all(r["error_message"] and r["rows_synced"] == 0 for r in out if r["status"] == "error")
