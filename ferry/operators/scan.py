@@ -27,7 +27,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferry.session import shuffle_partitions
+from ferry.session import checkpoint_root, shuffle_partitions
 
 _CHUNK = "_ferry_chunk"
 
@@ -51,6 +51,7 @@ def running_totals(
     sums = dict(sums or {})
     maxes = dict(exclusive_maxes or {})
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_chunks or shuffle_partitions(spark)
     groups = list(group_cols)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]

@@ -7,13 +7,19 @@ versions, stream checkpoints) lives under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error if none is set."""
+    """The session's shared checkpoint folder.
+
+    On a cluster an unset ``spark.checkpoint.dir`` is an error. A local
+    session (``local[...]`` master, one machine) that has none gets a fresh
+    temporary folder for this run.
+    """
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()
@@ -21,10 +27,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ferry-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
