@@ -203,7 +203,13 @@ class VersionedTable:
         marker = self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1)
         marker.write.mode("errorifexists").parquet(
             f"{self.root}/manifest/version={version}/writer={writer}")
-        self._new = False
+        if self._new:
+            # A folder made by this run has no other writer: the first version is ours.
+            self._new = False
+            self._last = Version(version, writer, tuple(paths), schema, key, n_buckets, job,
+                                 None if cursor is None else Cursor(row[0][5], row[0][7]),
+                                 cursor_types, batch_id)
+            return self._last
         winner = self.current()
         if winner is None or winner.version != version or winner.writer != writer:
             raise ConcurrentWriteError(f"{self.root}: version {version} was published by another writer")
