@@ -144,3 +144,14 @@ def test_bucket_count_grows_with_the_first_version(spark, tmp_path):
     t.merge(spark.createDataFrame([("3", 300)], "id string, v int"), "id")
     got = {r["id"]: r["v"] for r in t.read().collect()}
     assert len(got) == 95 and got["3"] == 300
+
+
+def test_upsert_with_the_plain_key_comparison(spark):
+    db = JdbcSource(spark, f"jdbc:derby:memory:t_{uuid.uuid4().hex};create=true")
+    df = spark.createDataFrame([("a", "old", 1), ("b", "keep", 2)], "id string, s string, n int")
+    _load(db, df, "t", "id")
+    delta = spark.createDataFrame([("a", "new", 9)] + [(f"n{i}", "add", i) for i in range(7)],
+                                  "id string, s string, n int")
+    assert db.upsert(delta, "t", "id", chunk_rows=3) == 8
+    got = {r["id"]: (r["s"], r["n"]) for r in db.read("t", schema=df.schema).collect()}
+    assert got["a"] == ("new", 9) and got["b"] == ("keep", 2) and len(got) == 9
