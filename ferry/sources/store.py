@@ -185,6 +185,27 @@ class VersionedTable:
             "cursor_key": F.lit(key).cast(key_type or "string"),
         })
 
+    def versions(self) -> DataFrame:
+        """Every committed version: its job, cursor, stream batch, buckets in use and publish time.
+
+        Where two manifests name one version, the earlier one is the committed
+        version, as :meth:`current` decides.
+        """
+        m = self._manifests()
+        cols = ("version bigint, job string, cursor_ts string, cursor_key string, batch_id bigint, "
+                "n_buckets int, buckets_used int, published_at timestamp_ntz")
+        if m is None:
+            return self.spark.createDataFrame([], cols)
+        entry = F.struct(
+            F.col("job"), F.col("cursor_ts"), F.col("cursor_key"), F.col("batch_id"), F.col("n_buckets"),
+            F.size(F.filter(F.col("paths"), lambda p: p.isNotNull())).alias("buckets_used"),
+            F.col("published_at"))
+        won = (m.where(F.col("version") > 0).groupBy("version")
+               .agg(F.min_by(entry, F.struct(F.col("published_at"), F.col("writer"))).alias("_v")))
+        return won.select(F.col("version").cast("bigint"), "_v.job", "_v.cursor_ts", "_v.cursor_key",
+                          "_v.batch_id", "_v.n_buckets", F.col("_v.buckets_used").cast("int").alias("buckets_used"),
+                          "_v.published_at")
+
     # ------------------------------------------------------------ writing
 
     def _publish(self, previous: Version | None, paths: Sequence[str | None], schema: StructType,
