@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import byte_bpe, exact_dedup, pii, quality_rules, simhash
+from ferry.llm import byte_bpe, exact_dedup, line_dedup, packing, pii, quality_rules, simhash
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,6 +19,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def unshared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that many sources share."""
+    return line_dedup.without_boilerplate(table(spark, tables_dir, "documents"))
+
+
 def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text decoded from them."""
     return byte_bpe.round_trip(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -34,6 +39,13 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.duplicate_groups(table(spark, tables_dir, "documents"))
 
 
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences."""
+    pieces = packing.pack(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's personal data: counts by kind and all spans as ``kind:start:end``."""
     found = pii.personal_data(table(spark, tables_dir, "documents"))
