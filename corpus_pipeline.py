@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ferry.llm import exact_dedup, pii, quality_rules, simhash
-from ferry.llm.queries import table
+from ferry.llm import exact_dedup, packing, pii, quality_rules, simhash
+from ferry.llm.queries import table, tokenizer_file
 from ferry.session import fresh_dir
 
 
@@ -34,11 +34,17 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return pii.redact(docs)
 
 
+def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Pack the documents into training sequences: one row with token ids for each piece."""
+    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
+
+
 STAGES = [
     ("quality rules", keep_good),
     ("exact dedup", drop_copies),
     ("near dedup", drop_near_copies),
     ("personal data", hide_personal_data),
+    ("packing", pack),
 ]
 
 

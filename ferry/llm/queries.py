@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import byte_bpe, exact_dedup, line_dedup, packing, pii, quality_rules, simhash
+from ferry.llm import byte_bpe, exact_dedup, html_text, language_id, line_dedup, packing, pii, quality_rules, simhash, toxicity
+from ferry.llm.samples import fold
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,6 +30,23 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return byte_bpe.round_trip(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learnt from three quarters of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = (fold(4) == 2).alias("held_out")
+    found = language_id.identify(docs, docs.where(~held_out).select("doc_id", "lang"))
+    return found.select("doc_id", held_out, "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity and its toxic spans, learnt from two thirds of the labelled ones."""
+    held_out = (fold(3) == 1).alias("held_out")
+    labels = table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    found = toxicity.toxic_spans(table(spark, tables_dir, "documents"), labels)
+    return found.select("doc_id", held_out, "score",
+                        (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"), "spans")
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's measures and whether it is good enough to train on."""
     return quality_rules.judge(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
@@ -39,6 +57,11 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.duplicate_groups(table(spark, tables_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract(table(spark, tables_dir, "pages"))
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
     pieces = packing.pack(table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
