@@ -3,9 +3,27 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
+
+
+PORTION_BYTES = 4 << 20
+PORTION_ROWS = 1_000
+
+
+def portions(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few megabytes of text, or of a single longer one."""
+    for batch in batches:
+        start, size = 0, 0
+        for row, length in enumerate(pc.binary_length(batch[column]).to_pylist()):
+            size += length or 0
+            if size > PORTION_BYTES and row > start or row - start == PORTION_ROWS:
+                yield batch.slice(start, row - start)
+                start, size = row, length or 0
+        yield batch.slice(start)
 
 
 def utf8(column: pa.Array) -> list[bytes]:

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ferry.llm.batches import strings, tokenizer
+from ferry.llm.batches import portions, strings, tokenizer
 
 # White space in the sense of Unicode's White_Space property.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -111,7 +111,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
-        for batch in batches:
+        for batch in portions(batches):
             texts = strings(batch["text"])
             ids = [np.frombuffer(i, "<u4").astype("i4") for i in own.encode(texts)]
             spans = [own.offsets(t) for t in texts]
@@ -149,7 +149,7 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
-        for batch in batches:
+        for batch in portions(batches):
             ids = own.encode(strings(batch["text"]))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(i) // 4 for i in ids], pa.int64()),

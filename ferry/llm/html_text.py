@@ -21,7 +21,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ferry.llm.batches import strings
+from ferry.llm.batches import portions, strings
 
 # What is no text at all, or a tag with its name and attributes.
 MARKUP = re.compile(
@@ -189,7 +189,7 @@ def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each page, with its length in ``n_chars``."""
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "html"):
             texts = [main_text(page) for page in strings(batch["html"])]
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],

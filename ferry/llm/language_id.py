@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ferry.llm.batches import portions
 from ferry.llm.samples import labelled_texts
 
 UNKNOWN = "und"
@@ -135,7 +136,7 @@ def identify(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found = [shared.value.predict(text) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([f[0] for f in found], pa.string()),

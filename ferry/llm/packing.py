@@ -14,6 +14,7 @@ source shares a queue with the empty one. Repeated rows are packed as often as t
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
@@ -23,41 +24,64 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferry.llm.batches import tokenizer, utf8
+from ferry.llm.batches import portions, tokenizer, utf8
+from ferry.llm.byte_bpe import byte_characters
 from ferry.session import fresh_dir
 
 SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 32 * SEQUENCE_TOKENS
 LEAST_RUN = 512
 END_ID = 1
-REMEMBERED_WORDS = 400_000
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 64
 
+# Words of printable ASCII and Latin letters whose lower case is a single letter. Composing
+# characters changes nothing in them, so they can be lower-cased and split here.
+PLAIN = re.compile("[!-~À-ÖØ-öø-įı-ſ]+")
+PART = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
+
 
 class WordEncoder:
-    """Ids by a tokenizer that drops white space, so each word is encoded by itself and remembered."""
+    """Ids by a tokenizer that lower-cases and drops white space, so each word is encoded by itself.
+
+    Plain words are cut into the same parts that the tokenizer would cut, and only parts not met
+    before go to its model. All other words take the tokenizer's whole way.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = tokenizer(definition)
+        self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian integers of ``kind``."""
-        words = [text.split() for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list({w for own in words for w in own if w not in self.known})
-        long: dict[bytes, bytes] = {}
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            for word, encoding in zip(part, found):
-                (self.known if len(word) <= LONGEST_REMEMBERED else long)[word] = \
-                    np.array(encoding.ids, self.kind).tobytes()
+        self.spell = byte_characters()
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def part(self, text: str) -> bytes:
+        if (ids := self.parts.get(text)) is None:
+            spelled = "".join([self.spell[b] for b in text.encode()])
+            ids = np.array([token.id for token in self.model.tokenize(spelled)], self.kind).tobytes()
+            if len(text) <= LONGEST_REMEMBERED:
+                self.parts[text] = ids
+        return ids
+
+    def word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if PLAIN.fullmatch(text) and "<|" not in text:
+            return b"".join(map(self.part, PART.findall(text.lower())))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text as little-endian integers of ``kind``."""
+        for known in (self.words, self.parts):
+            if len(known) > REMEMBERED:
+                known.clear()
+        own, known = text.split(), self.words
+        long = {}
+        for word in set(own).difference(known):
+            (known if len(word) <= LONGEST_REMEMBERED else long)[word] = self.word(word)
         if not long:
-            return [b"".join(map(self.known.__getitem__, own)) for own in words]
-        return [b"".join([self.known[w] if w in self.known else long[w] for w in own]) for own in words]
+            return b"".join(map(known.__getitem__, own))
+        return b"".join([known[w] if w in known else long[w] for w in own])
 
 
 @lru_cache(maxsize=2)
@@ -73,8 +97,8 @@ def tokens(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
         own = encoder(shared.value)
         end = np.array([end_id], own.kind).tobytes()
         member, filled = TaskContext.get().partitionId() << 33, {}
-        for batch in batches:
-            ids = [i + end for i in own.encode(utf8(batch["text"]))]
+        for batch in portions(batches):
+            ids = [own.encode(text) + end for text in utf8(batch["text"])]
             lengths = [len(i) // own.kind.itemsize for i in ids]
             before = []
             for queue, n in zip(batch["queue"].to_pylist(), lengths):

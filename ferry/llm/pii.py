@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ferry.llm.batches import strings
+from ferry.llm.batches import portions, strings
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 EXTRA_KINDS = ("iban", "national_id")
@@ -124,7 +124,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
-        for batch in batches:
+        for batch in portions(batches):
             spans = [[{"start": a, "end": b, "kind": k} for a, b, k in find_spans(t)] for t in strings(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, kind)], ["doc_id", "spans"])
 
@@ -136,7 +136,7 @@ def redact(docs: DataFrame) -> DataFrame:
     """The documents with a mark in place of each span; a null text stays null."""
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             at = batch.schema.get_field_index("text")
             texts = [t and redacted(t, find_spans(t)) for t in batch["text"].to_pylist()]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferry.llm.batches import utf8
+from ferry.llm.batches import portions, utf8
 from ferry.session import fresh_dir, shuffle_partitions
 
 SHINGLE_WORDS = 3
@@ -59,7 +59,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """``doc_id`` and ``fingerprint`` (the 64 bits as a signed number) of each document."""
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             marks = np.array([fingerprint(t, shingle_words) for t in utf8(batch["text"])], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(marks.view(np.int64))],
                                              ["doc_id", "fingerprint"])

@@ -24,7 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from ferry.llm.batches import strings
+from ferry.llm.batches import portions, strings
 from ferry.llm.samples import labelled_texts
 
 WORD = re.compile(r"\S+")
@@ -43,7 +43,6 @@ LEAST_RATIO = 25
 CHAIN = 64
 EPOCHS = 60
 REMEMBERED_WORDS = 400_000
-DOCUMENTS_AT_ONCE = 500
 
 
 def parts(word: str) -> list[str]:
@@ -196,7 +195,7 @@ def toxic_spans(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch in (b.slice(i, DOCUMENTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
+        for batch in portions(batches):
             texts = strings(batch["text"])
             chances = own.token_chances([WORD.findall(t) for t in texts])
             spans = [[{"start": m.start(), "end": m.end()} for m, c in zip(WORD.finditer(t), p) if c > 0.5]
