@@ -15,6 +15,7 @@ source shares a queue with the empty one. Repeated rows are packed as often as t
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
@@ -32,12 +33,13 @@ SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 32 * SEQUENCE_TOKENS
 LEAST_RUN = 512
 END_ID = 1
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 LONGEST_REMEMBERED = 64
 
 # Words of printable ASCII and Latin letters whose lower case is a single letter. Composing
 # characters changes nothing in them, so they can be lower-cased and split here.
 PLAIN = re.compile("[!-~À-ÖØ-öø-įı-ſ]+")
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſ]+")
 PART = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
 
 
@@ -52,20 +54,24 @@ class WordEncoder:
         self.tokenizer = tokenizer(definition)
         self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = self.kind.char
         self.spell = byte_characters()
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def part(self, text: str) -> bytes:
         if (ids := self.parts.get(text)) is None:
-            spelled = "".join([self.spell[b] for b in text.encode()])
-            ids = np.array([token.id for token in self.model.tokenize(spelled)], self.kind).tobytes()
+            # Printable ASCII stands for itself among the characters of bytes.
+            spelled = text if text.isascii() else "".join([self.spell[b] for b in text.encode()])
+            ids = array(self.code, [token.id for token in self.model.tokenize(spelled)]).tobytes()
             if len(text) <= LONGEST_REMEMBERED:
                 self.parts[text] = ids
         return ids
 
     def word(self, word: bytes) -> bytes:
         text = word.decode()
+        if LETTERS.fullmatch(text):
+            return self.part(text.lower())
         if PLAIN.fullmatch(text) and "<|" not in text:
             return b"".join(map(self.part, PART.findall(text.lower())))
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
