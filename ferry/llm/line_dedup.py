@@ -2,8 +2,7 @@
 
 A HyperLogLog sketch for each line estimates on how many sites it occurs. Sketches
 merge, so each task sends one for every line it holds, however often the line repeats.
-Lines whose estimate lies near the threshold are counted exactly. Lines on fewer rows than the
-threshold cannot reach it and never get a sketch.
+Lines whose estimate lies near the threshold are counted exactly.
 
 Lines are compared without white space at their ends. A null site counts as one site,
 a null text stays null, and empty lines are never removed. Repeated rows count as the one site
@@ -35,9 +34,8 @@ def site_lines(docs: DataFrame, site: str) -> DataFrame:
 def boilerplate(docs: DataFrame, site: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
     """The hashes of all lines that occur on ``least_sites`` sites or more."""
     lines = site_lines(docs, site)
-    frequent = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= least_sites).select("line")
-    sketched = (lines.join(frequent, "line").groupBy("line")
-                .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG2))).alias("sites")))
+    sketched = lines.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG2))).alias("sites"))
     sure = sketched.where(F.col("sites") >= least_sites * (1 + MARGIN)).select("line")
     near = sketched.where(F.col("sites").between(least_sites * (1 - MARGIN), least_sites * (1 + MARGIN) - 1e-9))
     exact = (lines.join(near.select("line"), "line").distinct().groupBy("line").agg(F.count("*").alias("sites"))
