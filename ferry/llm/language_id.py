@@ -85,6 +85,12 @@ def snippets(text: bytes, chance: np.random.Generator) -> list[bytes]:
     return [text, *(text[a:a + n] for a, n in cuts)]
 
 
+def shares(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text and which share of its subwords each has."""
+    found, counts = np.unique(subwords(text), return_counts=True)
+    return found, (counts / max(1, counts.sum())).astype(np.float32)
+
+
 def train(sample: list[tuple[str, str]]) -> Model:
     """Fit vectors and softmax, then temperature and least score on the part kept back."""
     languages = sorted({language for _, language in sample})
@@ -96,12 +102,11 @@ def train(sample: list[tuple[str, str]]) -> Model:
     weights += chance.normal(0, 0.1, weights.shape).astype(np.float32)
     texts = [(part, languages.index(language)) for i, (text, language) in enumerate(sample) if i % KEPT_BACK
              for part in snippets(text.encode(), chance)]
-    counted = [(*np.unique(subwords(text), return_counts=True), language) for text, language in texts]
+    counted = [(*shares(text), language) for text, language in texts]
     for epoch in range(EPOCHS):
         rate = RATE * (1 - epoch / EPOCHS)
         for i in chance.permutation(len(counted)):
-            found, counts, language = counted[i]
-            share = (counts / max(1, counts.sum())).astype(np.float32)
+            found, share, language = counted[i]
             mean = share @ vectors[found]
             error = softmax(mean @ weights)
             error[language] -= 1

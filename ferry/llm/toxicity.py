@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 import string
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -41,7 +40,8 @@ LEAST_DOCUMENTS = 3
 LEAST_RATIO = 25
 #: The chain runs over so many tokens at a time.
 CHAIN = 64
-EPOCHS = 60
+EPOCHS = 15
+CHAINS_AT_ONCE = 4_096
 REMEMBERED_WORDS = 400_000
 
 
@@ -51,8 +51,13 @@ def parts(word: str) -> list[str]:
     return ["=" + bare, *(bare[:n] for n in PREFIXES if n <= len(bare))] if bare else []
 
 
+def hashes(word: str) -> list[int]:
+    return [xxhash.xxh64_intdigest(p) for p in parts(word)]
+
+
 def features(word: str) -> list[int]:
-    return [xxhash.xxh32_intdigest(p) % BUCKETS for p in parts(word)]
+    """The weights that a word takes part in; the first one is every word's."""
+    return [0, *(h % BUCKETS for h in hashes(word))]
 
 
 def chains(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,17 +108,20 @@ class Model:
             self.known.clear()
         known = self.known
         for word in {w for w in words if w not in known}:
-            known[word] = float(self.weights[features(word)].sum()) + float(self.weights[0])
+            known[word] = float(self.weights[features(word)].sum())
         return np.fromiter(map(known.__getitem__, words), np.float64, len(words))
 
     def token_chances(self, documents: list[list[str]]) -> list[np.ndarray]:
         """The chance of each word of each document to be toxic."""
-        if not any(documents):
-            return [np.zeros(0) for _ in documents]
-        emission, mask = chains([self.emissions(words) for words in documents])
+        return self.chances([self.emissions(words) for words in documents])
+
+    def chances(self, emissions: list[np.ndarray]) -> list[np.ndarray]:
+        if not any(map(len, emissions)):
+            return emissions
+        emission, mask = chains(emissions)
         chance = marginals(emission, mask, self.follow)[0].reshape(-1)
-        starts = np.cumsum([0, *(-(-len(words) // CHAIN) * CHAIN for words in documents)])
-        return [chance[a:a + len(words)] for a, words in zip(starts, documents)]
+        starts = np.cumsum([0, *(-(-len(e) // CHAIN) * CHAIN for e in emissions)])
+        return [chance[a:a + len(e)] for a, e in zip(starts, emissions)]
 
     def score(self, chances: np.ndarray) -> float:
         return float(1 / (1 + np.exp(-signs(chances) @ self.curve)))
@@ -127,50 +135,73 @@ def signs(chances: np.ndarray) -> np.ndarray:
     return np.array([1.0, highest, np.log1p(likely.sum()), highest * np.log1p(len(chances))])
 
 
-def marks(documents: list[list[str]], toxic: list[int]) -> set[str]:
-    """Words and beginnings that occur in toxic documents far more often than in clean ones."""
-    counts = Counter(), Counter()
-    for words, label in zip(documents, toxic):
-        counts[label].update({p for w in set(words) for p in parts(w)})
-    n_toxic, n_clean = max(1, sum(toxic)), max(1, len(toxic) - sum(toxic))
-    return {p for p, n in counts[1].items()
-            if n >= LEAST_DOCUMENTS and n / n_toxic >= LEAST_RATIO * (counts[0][p] + 0.1) / n_clean}
+def marks(documents: list[np.ndarray], toxic: np.ndarray, spelled: list[np.ndarray]) -> np.ndarray:
+    """Hashes of words and beginnings that occur in toxic documents far more often than in clean ones."""
+
+    def found_in(chosen: np.ndarray, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        each = [np.unique(np.concatenate([none, *(spelled[w] for w in np.unique(documents[d]))])) for d in chosen]
+        if among is not None and len(among):
+            each = [own[among[np.minimum(np.searchsorted(among, own), len(among) - 1)] == own] for own in each]
+        return np.unique(np.concatenate([none, *each]), return_counts=True)
+
+    none = np.zeros(0, np.uint64)
+    marked, n = found_in(np.flatnonzero(toxic))
+    marked, n = marked[n >= LEAST_DOCUMENTS], n[n >= LEAST_DOCUMENTS]
+    if not len(marked):
+        return marked
+    others, m = found_in(np.flatnonzero(~toxic), marked)
+    clean = np.zeros(len(marked))
+    clean[np.searchsorted(marked, others)] = m
+    return marked[n / toxic.sum() >= LEAST_RATIO * (clean + 0.1) / (~toxic).sum()]
 
 
 def train(sample: list[tuple[str, int]]) -> Model:
-    """Tag the tokens of the sample, fit the chain on them, then the curve of the score."""
-    model = Model()
-    documents, toxic = [WORD.findall(text) for text, _ in sample], [int(label) for _, label in sample]
-    if not 0 < sum(toxic) < len(toxic):
+    """Tag the tokens of the sample, fit the chain on them, then the curve of the score.
+
+    Words are numbered, so what is kept for a token is a number and not its features.
+    """
+    model, chance = Model(), np.random.default_rng(0)
+    toxic = np.array([int(label) == 1 for _, label in sample], bool)
+    if not 0 < toxic.sum() < len(toxic):
         return model
-    found = marks(documents, toxic)
-    tags = [np.array([label == 1 and any(p in found for p in parts(w)) for w in words], float)
-            for words, label in zip(documents, toxic)]
+    numbers = {"": 0}
+    documents = [np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall(text)], np.int64)
+                 for text, _ in sample]
+    spelled = [np.array(hashes(w), np.uint64) for w in numbers]
+    marked = marks(documents, toxic, spelled)
+    lengths = [len(h) for h in spelled]
+    word_marked = np.bincount(np.repeat(np.arange(len(spelled)), lengths), np.isin(np.concatenate(spelled), marked),
+                              len(spelled)) > 0
+    own = np.concatenate([[0, *(h % np.uint64(BUCKETS)).tolist()] for h in spelled]).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(np.array(lengths) + 1)])
     # All chains with a tagged token, and three others for each of them.
-    truth, mask = chains(tags)
-    words = [w for own in documents for w in own + [""] * (-len(own) % CHAIN)]
+    truth, mask = chains([word_marked[d] * float(label) for d, label in zip(documents, toxic)])
+    words = chains(documents)[0].astype(np.int64)
     tagged = truth.any(axis=1)
-    others = np.flatnonzero(~tagged)
-    chosen = np.concatenate([np.flatnonzero(tagged), np.random.default_rng(0).permutation(others)[:3 * tagged.sum() + 100]])
+    others = chance.permutation(np.flatnonzero(~tagged))[:3 * tagged.sum() + 100]
+    chosen = np.concatenate([np.flatnonzero(tagged), others])
     truth, mask = truth[chosen], mask[chosen]
-    own = [features(words[r * CHAIN + c]) + [0] for r in chosen for c in range(CHAIN)]
-    place = np.repeat(np.arange(len(own)), [len(f) for f in own])
-    flat = np.concatenate([np.array(f) for f in own])
-    observed = np.zeros((2, 2))
-    for a in (0, 1):
-        for b in (0, 1):
-            observed[a, b] = ((truth[:, :-1] == a) & (truth[:, 1:] == b) & mask[:, 1:]).sum()
+    # Only the words of these chains take part in training.
+    used, words = np.unique(words[chosen], return_inverse=True)
+    words = words.reshape(truth.shape)
+    own_used = np.concatenate([own[starts[w]:starts[w + 1]] for w in used])
+    place_used = np.repeat(np.arange(len(used)), np.diff(starts)[used])
     weights, moved = np.zeros(BUCKETS), np.full(BUCKETS, 1e-6)
     for _ in range(EPOCHS):
-        emission = np.bincount(place, weights[flat], len(own)).reshape(truth.shape)
-        chance, expected = marginals(emission, mask, model.follow)
-        slope = np.bincount(flat, ((truth - chance) * mask).reshape(-1)[place], BUCKETS) - 0.01 * weights
-        moved += slope ** 2
-        weights += 0.5 * slope / np.sqrt(moved)
-        model.follow[:2] += np.clip((observed - expected) / len(truth), -0.5, 0.5)
+        for part in np.array_split(chance.permutation(len(truth)), -(-len(truth) // CHAINS_AT_ONCE)):
+            y, real, w = truth[part], mask[part], words[part]
+            p, expected = marginals(np.bincount(place_used, weights[own_used], len(used))[w], real, model.follow)
+            by_word = np.bincount(w.ravel(), ((y - p) * real).ravel(), len(used))
+            slope = np.bincount(own_used, by_word[place_used], BUCKETS) - 0.01 * weights
+            moved += slope ** 2
+            weights += 0.5 * slope / np.sqrt(moved)
+            observed = np.array([[((y[:, :-1] == a) & (y[:, 1:] == b) & real[:, 1:]).sum() for b in (0, 1)] for a in (0, 1)])
+            model.follow[:2] += np.clip((observed - expected) / len(part), -0.5, 0.5)
     model.weights = weights.astype(np.float32)
-    model.curve = fitted_curve(np.array([signs(c) for c in model.token_chances(documents)]), np.array(toxic, float))
-    model.known = {}
+    emission = np.add.reduceat(weights[own], starts[:-1])
+    found = [signs(c) for i in range(0, len(documents), 250)
+             for c in model.chances([emission[d] for d in documents[i:i + 250]])]
+    model.curve = fitted_curve(np.array(found), toxic.astype(float))
     return model
 
 
