@@ -69,11 +69,12 @@ def arrival_delay(feed: DataFrame, wm: str = "updated_at", arrival: str = "arriv
 
 
 def distinct_keys_per_day(feed: DataFrame, key: str = "id", day_of: str = "arrived_at",
-                          rsd: float = 0.01) -> DataFrame:
+                          log2_registers: int = 14) -> DataFrame:
     """Per arrival day: exact row count and a HyperLogLog estimate of distinct keys."""
     return feed.groupBy(F.to_date(day_of).alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.approx_count_distinct(quoted(key), rsd).cast("bigint").alias("approx_ids"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(quoted(key), F.lit(log2_registers))), F.lit(0))
+        .cast("bigint").alias("approx_ids"),
     )
 
 
@@ -90,13 +91,3 @@ def heavy_hitters(feed: DataFrame, column: str, min_share: float = 0.02) -> Data
         .select(column, (F.col("_n") / total).cast("double").alias("share"))
         .where(F.col("share") >= min_share)
     )
-
-
-def change_volume(feed: DataFrame, group: str = "booth_id", key: str = "id",
-                  wm: str = "updated_at") -> DataFrame:
-    """Per group and change day: kept change rows and distinct keys (batch form of the stream)."""
-    kept = feed.distinct().where(quoted(wm).isNotNull())
-    return kept.groupBy(quoted(group).alias(group), F.to_date(wm).alias("day")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_changes"),
-        F.countDistinct(quoted(key)).cast("bigint").alias("n_ids"),
-    )

@@ -92,7 +92,11 @@ def running_totals(
         *[F.max(f"_ferry_tm_{k}").over(earlier_chunks).alias(f"_ferry_om_{k}") for k in maxes],
     )
 
-    joined = inner.join(offsets, on=[*groups, _CHUNK], how="inner")
+    # NULL is a group like any other, so the columns are compared null-safely.
+    keys = [*groups, _CHUNK]
+    renamed = offsets.withColumnsRenamed({c: f"_ferry_key_{i}" for i, c in enumerate(keys)})
+    same = [inner[c].eqNullSafe(renamed[f"_ferry_key_{i}"]) for i, c in enumerate(keys)]
+    joined = inner.join(renamed, on=same, how="inner")
     out = joined.withColumns(
         {**{k: F.col(f"_ferry_os_{k}") + F.col(f"_ferry_is_{k}") for k in sums},
          **{k: F.greatest(F.col(f"_ferry_om_{k}"), F.col(f"_ferry_im_{k}")) for k in maxes}}

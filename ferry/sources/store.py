@@ -157,8 +157,8 @@ class VersionedTable:
         m = self._manifests()
         if m is None:
             return None
-        row = m.where(F.col("job") == job).orderBy(F.col("version").desc(), F.col("published_at"), F.col("writer")).limit(1).collect()
-        if not row or (row[0]["cursor_ts"] is None and row[0]["cursor_key"] is None):
+        row = m.where((F.col("job") == job) & F.coalesce("cursor_ts", "cursor_key").isNotNull()).orderBy(F.col("version").desc(), F.col("published_at"), F.col("writer")).limit(1).collect()
+        if not row:
             return None
         return Cursor(row[0]["cursor_ts"], row[0]["cursor_key"])
 
@@ -172,14 +172,14 @@ class VersionedTable:
         return row[0]["b"] if row else None
 
     def read_with_cursor(self, job: str | None = None) -> DataFrame:
-        """The newest rows plus the cursor published with them, in every row."""
+        """The newest rows plus, in every row, the newest cursor of ``job`` or the one published with them."""
         v = self.current()
         if v is None:
             raise FileNotFoundError(f"no published version under {self.root}")
         df = self.read(v)
         ts_type, key_type = v.cursor_types
-        ts = v.cursor.ts if v.cursor else None
-        key = v.cursor.key if v.cursor else None
+        cursor = self.cursor(job) if job else v.cursor
+        ts, key = (cursor.ts, cursor.key) if cursor else (None, None)
         return df.withColumns({
             "cursor_ts": F.lit(ts).cast(ts_type or "timestamp_ntz"),
             "cursor_key": F.lit(key).cast(key_type or "string"),
@@ -263,6 +263,8 @@ class VersionedTable:
          .observe(seen, F.collect_set(BUCKET).alias("b"))
          .write.mode("errorifexists").partitionBy(BUCKET).parquet(data))
         present = set(seen.get.get("b") or [])
+        if not present <= set(touched):
+            raise RuntimeError(f"{self.root}: rows fell into buckets {sorted(present - set(touched))} that are not rewritten")
         return [f"{data}/{BUCKET}={b}" if b in present else None for b in range(n_buckets)]
 
     def merge(self, delta: DataFrame, key: str,
@@ -288,6 +290,8 @@ class VersionedTable:
         if extra:
             schema = StructType(list(schema.fields) + [StructField(f.name, f.dataType, True) for f in extra])
         b = prev.n_buckets
+        # A hash depends on the type, so delta keys are placed as the table's type.
+        delta = delta.withColumn(key, quoted(key).cast(schema[key].dataType))
         touched = sorted(r[BUCKET] for r in delta.select(bucket_of(quoted(key), b).alias(BUCKET))
                          .distinct().collect())
         if not touched:

@@ -155,3 +155,19 @@ def test_upsert_with_the_plain_key_comparison(spark):
     assert db.upsert(delta, "t", "id", chunk_rows=3) == 8
     got = {r["id"]: (r["s"], r["n"]) for r in db.read("t", schema=df.schema).collect()}
     assert got["a"] == ("new", 9) and got["b"] == ("keep", 2) and len(got) == 9
+
+
+def test_keys_of_a_narrower_type_reach_their_rows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "wide"))
+    table.create(spark.createDataFrame([(i, "old") for i in range(20)], "id bigint, v string"), "id")
+    table.merge(spark.createDataFrame([(i, "new") for i in (3, 4, 50)], "id int, v string"), "id")
+    found = {r.id: r.v for r in table.read().collect()}
+    assert len(found) == 21 and [found[i] for i in (3, 4, 5, 50)] == ["new", "new", "old", "new"]
+
+
+def test_a_version_without_cursor_leaves_the_jobs_cursor(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "mixed"))
+    rows = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    table.create(rows, "id", job="copy", cursor=Cursor("2026-06-01 00:00:00", "1"))
+    table.merge(rows, "id", job="copy", batch_id=0)
+    assert table.cursor("copy") == Cursor("2026-06-01 00:00:00", "1")

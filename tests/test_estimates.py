@@ -30,7 +30,7 @@ def test_distinct_keys_estimate_is_close(spark, request, folder):
     assert got.keys() == exact.keys()
     for day, (n, k) in exact.items():
         assert got[day][0] == n
-        assert abs(got[day][1] - k) <= max(2, 0.05 * k)
+        assert abs(got[day][1] - k) <= 0.05 * k
 
 
 def test_duration_percentiles_fall_inside_the_exact_rank_band(spark, small_dir):

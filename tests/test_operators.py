@@ -149,3 +149,9 @@ def test_status_fold_over_any_batches_equals_the_rollup(spark):
             assert state[field] == want[job][field], (job, field)
         # The state is stored in bigint fields, so counts must be ints, not pandas floats.
         assert all(state[f] is None or type(state[f]) is int for f in ("last_sync_duration_ms", "last_sync_rows"))
+
+
+def test_running_totals_keep_rows_of_the_null_group(spark):
+    rows = spark.createDataFrame([("a", 1), (None, 1), (None, 2)], "g string, n int")
+    found = running_totals(rows, ["g"], ["n"], sums={"total": F.col("n")}).collect()
+    assert sorted((r.g or "", r.total) for r in found) == [("", 1), ("", 3), ("a", 1)]
