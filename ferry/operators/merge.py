@@ -54,15 +54,16 @@ def existing_keys(dest: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def upsert(dest: DataFrame, delta: DataFrame, key: str, columns: Sequence[str] | None = None,
-           defaults: Mapping[str, Any] | None = None, newer_only: str | None = None) -> DataFrame:
+           defaults: Mapping[str, Any] | None = None, newer_only: Sequence[str] = ()) -> DataFrame:
     """Merge ``delta`` into ``dest`` by ``key``.
 
     ``columns`` lists the delta columns written (the key included); ``None``
     means every delta column. Matched keys take the listed values, NULLs
     included; other columns keep the destination's values. New keys get the
     listed values and ``defaults`` (else NULL) elsewhere. With ``newer_only``
-    naming the change-timestamp column, a matched row is replaced only when
-    its stored timestamp is NULL or not newer than the delta's. Delta keys
+    naming the change-timestamp column and any columns that decide between equal
+    timestamps, a matched row is replaced only when its stored values, compared in
+    that order, are not greater than the delta's; a stored NULL counts as least. Delta keys
     must be unique (see :func:`latest_per_key`); NULL keys are never written.
     """
     listed = list(columns) if columns else list(delta.columns)
@@ -80,8 +81,9 @@ def upsert(dest: DataFrame, delta: DataFrame, key: str, columns: Sequence[str] |
     joined = dest.join(incoming, quoted(key) == F.col(_prefixed(key)), "left")
     take_new = F.col(_NEW).isNotNull()
     if newer_only:
-        stored = quoted(newer_only)
-        take_new = take_new & (stored.isNull() | (F.col(_prefixed(newer_only)) >= stored))
+        # Structs compare field by field, NULL first.
+        stored = F.struct(*[quoted(c).alias(c) for c in newer_only])
+        take_new = take_new & (F.struct(*[F.col(_prefixed(c)).alias(c) for c in newer_only]) >= stored)
     kept = joined.select(*[
         F.when(take_new, F.col(_prefixed(c))).otherwise(quoted(c)).alias(c)
         if c in listed and c != key else quoted(c)

@@ -13,9 +13,12 @@ bucket plus the writing job's cursor. The manifest row is written last:
 a reader that picks the newest committed manifest sees the old version or the
 new one, never a mix, and the cursor always describes the rows published with
 it. A failed write leaves an unreferenced data folder and the previous
-version readable. One writer per destination is supported: a writer that
-finds its version number taken refuses to publish, and if two publish the
-same number at once the earlier manifest wins and the later writer fails.
+version readable. One writer per destination is supported: a manifest entry is
+written aside and then renamed to its version number, which the file system
+grants once, so of two writers of one version the second fails.
+
+A manifest entry also names the replication cycles its commit made
+(:class:`Cycles`), so a run log cut short by a crash can be completed from it.
 
 Cursors are stored as text together with the Spark type of their column and
 are cast back to that type before any comparison, so a numeric key keeps
@@ -28,8 +31,9 @@ import datetime as _dt
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +48,9 @@ BUCKET = "ferry_bucket"
 MANIFEST_SCHEMA = (
     "paths array<string>, schema_json string, key string, n_buckets int, job string, "
     "cursor_ts string, cursor_ts_type string, cursor_key string, cursor_key_type string, "
-    "batch_id bigint, published_at timestamp_ntz"
+    "batch_id bigint, published_at timestamp_ntz, "
+    "cycles struct<run_id: bigint, seq: bigint, n_rows: bigint, page_rows: bigint, duration_ms: bigint, "
+    "opens: boolean, completed_at: timestamp_ntz>"
 )
 
 
@@ -52,6 +58,42 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published the same destination version."""
 
 
+@dataclass(frozen=True)
+class Cycles:
+    """The cycles one commit stands for: ``n_rows`` rows in pages of ``page_rows``.
+
+    Page ``i`` has run id ``run_id + i`` and the transitions ``seq + 2i`` (running) and
+    ``seq + 2i + 1`` (success). ``opens`` is false if the first running mark is recorded already.
+    """
+
+    run_id: int
+    seq: int
+    n_rows: int
+    page_rows: int
+    duration_ms: int
+    opens: bool
+    completed_at: _dt.datetime
+
+    @property
+    def n_pages(self) -> int:
+        return max(1, -(-self.n_rows // max(1, self.page_rows)))
+
+
+def take_folder(spark: SparkSession, folder: str, target: str) -> bool:
+    """Rename ``folder`` to ``target`` in one step; false if ``target`` exists."""
+    context, fs = spark.sparkContext, spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = fs.FileContext.getFileContext(context._jsc.hadoopConfiguration())
+    source, dest = fs.Path(folder), fs.Path(target)
+    files.mkdir(dest.getParent(), fs.permission.FsPermission.getDirDefault(), True)
+    try:
+        files.rename(source, dest, context._gateway.new_array(getattr(fs, "Options$Rename"), 0))
+    except Py4JJavaError as e:
+        if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
 @dataclass(frozen=True)
 class Version:
     version: int
@@ -134,7 +176,7 @@ class VersionedTable:
         m = self._manifests()
         if m is None:
             return None
-        row = m.orderBy(F.col("version").desc(), F.col("published_at"), F.col("writer")).limit(1).collect()
+        row = m.orderBy(F.col("version").desc()).limit(1).collect()
         return self._row_to_version(row[0]) if row else None
 
     def exists(self) -> bool:
@@ -157,7 +199,8 @@ class VersionedTable:
         m = self._manifests()
         if m is None:
             return None
-        row = m.where((F.col("job") == job) & F.coalesce("cursor_ts", "cursor_key").isNotNull()).orderBy(F.col("version").desc(), F.col("published_at"), F.col("writer")).limit(1).collect()
+        row = (m.where((F.col("job") == job) & F.coalesce("cursor_ts", "cursor_key").isNotNull())
+               .orderBy(F.col("version").desc()).limit(1).collect())
         if not row:
             return None
         return Cursor(row[0]["cursor_ts"], row[0]["cursor_key"])
@@ -186,56 +229,44 @@ class VersionedTable:
         })
 
     def versions(self) -> DataFrame:
-        """Every committed version: its job, cursor, stream batch, buckets in use and publish time.
-
-        Where two manifests name one version, the earlier one is the committed
-        version, as :meth:`current` decides.
-        """
+        """Every committed version: its job, cursor, stream batch, buckets in use and publish time."""
         m = self._manifests()
         cols = ("version bigint, job string, cursor_ts string, cursor_key string, batch_id bigint, "
                 "n_buckets int, buckets_used int, published_at timestamp_ntz")
         if m is None:
             return self.spark.createDataFrame([], cols)
-        entry = F.struct(
-            F.col("job"), F.col("cursor_ts"), F.col("cursor_key"), F.col("batch_id"), F.col("n_buckets"),
-            F.size(F.filter(F.col("paths"), lambda p: p.isNotNull())).alias("buckets_used"),
-            F.col("published_at"))
-        won = (m.where(F.col("version") > 0).groupBy("version")
-               .agg(F.min_by(entry, F.struct(F.col("published_at"), F.col("writer"))).alias("_v")))
-        return won.select(F.col("version").cast("bigint"), "_v.job", "_v.cursor_ts", "_v.cursor_key",
-                          "_v.batch_id", "_v.n_buckets", F.col("_v.buckets_used").cast("int").alias("buckets_used"),
-                          "_v.published_at")
+        used = F.size(F.filter(F.col("paths"), lambda p: p.isNotNull())).cast("int")
+        return m.where(F.col("version") > 0).select(
+            F.col("version").cast("bigint"), "job", "cursor_ts", "cursor_key", "batch_id", "n_buckets",
+            used.alias("buckets_used"), "published_at")
+
+    def cycles(self, job: str) -> DataFrame:
+        """The cycles that ``job`` committed here, one row per commit with the fields of :class:`Cycles`."""
+        m = None if self._new else self._manifests()
+        if m is None:
+            m = self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return m.where((F.col("job") == job) & F.col("cycles").isNotNull()).select("cycles.*")
 
     # ------------------------------------------------------------ writing
 
     def _publish(self, previous: Version | None, paths: Sequence[str | None], schema: StructType,
                  key: str, n_buckets: int, job: str | None, cursor: Cursor | None,
-                 cursor_types: tuple[str | None, str | None], batch_id: int | None) -> Version:
+                 cursor_types: tuple[str | None, str | None], batch_id: int | None,
+                 cycles: Callable[[], Cycles] | None = None) -> Version:
         version = (previous.version if previous else 0) + 1
         writer = uuid.uuid4().hex
-        if not self._new:
-            m = self._manifests()
-            if m is not None and m.where(F.col("version") >= version).limit(1).count():
-                raise ConcurrentWriteError(f"{self.root}: version {version} was published by another writer")
-        row = [(list(paths), schema.json(), key, n_buckets, job,
-                None if cursor is None or cursor.ts is None else str(cursor.ts), cursor_types[0],
-                None if cursor is None or cursor.key is None else str(cursor.key), cursor_types[1],
-                batch_id, _now())]
-        marker = self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1)
-        marker.write.mode("errorifexists").parquet(
-            f"{self.root}/manifest/version={version}/writer={writer}")
-        if self._new:
-            # A folder made by this run has no other writer: the first version is ours.
-            self._new = False
-            self._last = Version(version, writer, tuple(paths), schema, key, n_buckets, job,
-                                 None if cursor is None else Cursor(row[0][5], row[0][7]),
-                                 cursor_types, batch_id)
-            return self._last
-        winner = self.current()
-        if winner is None or winner.version != version or winner.writer != writer:
+        cursor = None if cursor is None else Cursor(
+            None if cursor.ts is None else str(cursor.ts), None if cursor.key is None else str(cursor.key))
+        row = [(list(paths), schema.json(), key, n_buckets, job, cursor and cursor.ts, cursor_types[0],
+                cursor and cursor.key, cursor_types[1], batch_id, _now(), astuple(cycles()) if cycles else None)]
+        entry = f"{self.root}/pending/{writer}"
+        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{entry}/writer={writer}")
+        if not take_folder(self.spark, entry, f"{self.root}/manifest/version={version}"):
             raise ConcurrentWriteError(f"{self.root}: version {version} was published by another writer")
-        self._last = winner
-        return winner
+        self._new = False
+        self._last = Version(version, writer, tuple(paths), schema, key, n_buckets, job, cursor,
+                             cursor_types, batch_id)
+        return self._last
 
     def create(self, rows: DataFrame, key: str, n_buckets: int | None = None,
                job: str | None = None, cursor: Cursor | None = None,
@@ -271,16 +302,19 @@ class VersionedTable:
               combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
               job: str | None = None, cursor: Cursor | None = None,
               cursor_types: tuple[str | None, str | None] = (None, None),
-              batch_id: int | None = None, schema_if_new: StructType | None = None) -> Version:
+              batch_id: int | None = None, schema_if_new: StructType | None = None,
+              cycles: Callable[[], Cycles] | None = None) -> Version:
         """Merge ``delta`` into the newest version and publish the result with ``cursor``.
 
+        ``cycles``, called when the rows are written, tells which cycles the commit stands for.
+
         ``combine(old_rows, delta)`` returns the new rows of the touched
         buckets (default: upsert of every delta column). Only buckets that
         hold delta keys are read and rewritten. Columns of the delta that the
         table lacks are added as NULL columns first.
         """
-        # This writer's own last version; a concurrent publish of the same
-        # number is caught when the new manifest is read back.
+        # This writer's own last version; if another writer published since, the next
+        # version number is taken and the publish fails.
         prev = self._last or self.current()
         if prev is None:
             base_schema = schema_if_new or delta.schema
@@ -295,7 +329,7 @@ class VersionedTable:
         touched = sorted(r[BUCKET] for r in delta.select(bucket_of(quoted(key), b).alias(BUCKET))
                          .distinct().collect())
         if not touched:
-            return self._publish(prev, prev.paths, schema, key, b, job, cursor, cursor_types, batch_id)
+            return self._publish(prev, prev.paths, schema, key, b, job, cursor, cursor_types, batch_id, cycles)
         old_paths = [prev.paths[i] for i in touched if prev.paths[i]]
         if old_paths:
             old = self.spark.read.schema(prev.schema).parquet(*old_paths)
@@ -310,7 +344,7 @@ class VersionedTable:
         paths = list(prev.paths)
         for i in touched:
             paths[i] = new_paths[i]
-        return self._publish(prev, paths, schema, key, b, job, cursor, cursor_types, batch_id)
+        return self._publish(prev, paths, schema, key, b, job, cursor, cursor_types, batch_id, cycles)
 
 
 def stage(spark: SparkSession, df: DataFrame, folder: str, wm: str, pk: str

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ferry.sources.catalog import SourceCatalog, UnknownSourceError
 from ferry.sources.jdbc import JdbcSource, range_bounds, range_predicates
-from ferry.sources.store import ConcurrentWriteError, VersionedTable
+from ferry.sources.store import ConcurrentWriteError, VersionedTable, take_folder
 from ferry.spec import Cursor
 
 # Derby, shipped with Spark, runs inside this JVM; nothing listens on a port.
@@ -171,3 +171,13 @@ def test_a_version_without_cursor_leaves_the_jobs_cursor(spark, tmp_path):
     table.create(rows, "id", job="copy", cursor=Cursor("2026-06-01 00:00:00", "1"))
     table.merge(rows, "id", job="copy", batch_id=0)
     assert table.cursor("copy") == Cursor("2026-06-01 00:00:00", "1")
+
+
+def test_one_of_two_claims_of_a_version_succeeds(spark, tmp_path):
+    """Both writers have written their entry before either publishes."""
+    entries = [str(tmp_path / "pending" / w) for w in "ab"]
+    for e in entries:
+        spark.range(1).write.parquet(e)
+    target = str(tmp_path / "manifest" / "version=1")
+    assert [take_folder(spark, e, target) for e in entries] == [True, False]
+    assert spark.read.parquet(target).count() == 1
