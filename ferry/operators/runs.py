@@ -493,3 +493,27 @@ def status_vs_log_totals(transitions: DataFrame, runs: DataFrame) -> DataFrame:
     return status.join(logged, on="table_name", how="full_outer").select(
         "table_name", "status_total", "log_total",
         (F.col("log_total") - F.col("status_total")).cast("bigint").alias("diff"))
+
+
+# ---------------------------------------------------------------- stored cursors
+
+def cursor_history(cursors: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every stored cursor with how far it moved since the job's one before.
+
+    ``stall_cycles`` counts the cursors in a row that hold the same change time;
+    ``in_tie`` marks those where only the key moved. Copies (equal ``run_id``) count once.
+    """
+    same_time = F.col("_prev.last_synced_at").eqNullSafe(F.col("last_synced_at"))
+    # The struct starts with the order columns, so the greatest earlier one is the previous row.
+    row = F.struct("saved_at", "run_id", "last_synced_at", "last_record_id")
+    placed = running_totals(cursors.dropDuplicates(["run_id"]), ["table_name"], ["saved_at", "run_id"],
+                            sums={"_pos": F.lit(1).cast("bigint")}, exclusive_maxes={"_prev": row})
+    moved = F.when(F.col("_prev").isNull() | ~same_time, F.col("_pos"))
+    stalls = running_totals(placed, ["table_name"], ["saved_at", "run_id"], exclusive_maxes={"_since": moved})
+    rows = runs.groupBy("run_id").agg(F.max("rows_synced").alias("rows_synced"))
+    return stalls.join(rows, "run_id", "left").select(
+        "run_id", "table_name", "saved_at", "last_synced_at", "last_record_id", "rows_synced",
+        F.timestamp_diff("SECOND", F.col("_prev.last_synced_at"), F.col("last_synced_at")).alias("moved_s"),
+        F.coalesce((F.col("_prev.last_synced_at") == F.col("last_synced_at"))
+                   & ~F.col("_prev.last_record_id").eqNullSafe(F.col("last_record_id")), F.lit(False)).alias("in_tie"),
+        (F.col("_pos") - F.coalesce(moved, "_since") + 1).alias("stall_cycles"))

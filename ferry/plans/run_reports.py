@@ -418,3 +418,24 @@ SHARED_DESTINATIONS_SQL = """
 SELECT dest_table, CAST(count(*) AS BIGINT) AS n_jobs, list_sort(list(table_name)) AS jobs
 FROM sync_jobs WHERE enabled GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+def cursor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job's stored cursors over time, to spot those that stall inside a timestamp tie."""
+    return R.cursor_history(read_table(spark, tables_dir, "cursor_log"), _runs(spark, tables_dir))
+
+
+CURSOR_HISTORY_SQL = f"""WITH {RUNS_CTE},
+c AS (SELECT DISTINCT ON (run_id) * FROM cursor_log),
+p AS (SELECT *, lag(last_synced_at) OVER w AS prev_ts, lag(last_record_id) OVER w AS prev_key,
+             row_number() OVER w AS pos
+      FROM c WINDOW w AS (PARTITION BY table_name ORDER BY saved_at, run_id)),
+q AS (SELECT *, max(CASE WHEN pos = 1 OR prev_ts IS DISTINCT FROM last_synced_at THEN pos END)
+                  OVER (PARTITION BY table_name ORDER BY pos) AS since
+      FROM p)
+SELECT q.run_id, q.table_name, saved_at, last_synced_at, last_record_id, r.rows_synced,
+       date_sub('second', prev_ts, last_synced_at) AS moved_s,
+       coalesce(prev_ts = last_synced_at AND prev_key IS DISTINCT FROM last_record_id, false) AS in_tie,
+       CAST(pos - since + 1 AS BIGINT) AS stall_cycles
+FROM q LEFT JOIN r ON q.run_id = r.run_id
+"""
