@@ -13,7 +13,8 @@ exclude. Within a shard all pairs are compared over the full 64 bits, and only a
 spanning forest of the links leaves it, never all pairs.
 
 A text without words has fingerprint zero, which links like any other. Rows without a
-``doc_id`` take part but never name a component. Repeated rows share a component.
+``doc_id`` take part but never name a component. Repeated rows share a component, and so do
+different texts under one ``doc_id`` only if links connect them.
 """
 
 from __future__ import annotations
@@ -56,16 +57,16 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed number) of each document."""
+    """``doc_id``, ``content`` (a hash of the text) and ``fingerprint`` (64 bits as a signed number) of each document."""
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             marks = np.array([fingerprint(t, shingle_words) for t in utf8(batch["text"])], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(marks.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["content"], pa.array(marks.view(np.int64))],
+                                             ["doc_id", "content", "fingerprint"])
 
-    return docs.selectExpr("CAST(doc_id AS BIGINT) doc_id", "text").mapInArrow(
-        made, "doc_id BIGINT, fingerprint BIGINT")
+    return docs.selectExpr("CAST(doc_id AS BIGINT) doc_id", "xxhash64(text) content", "text").mapInArrow(
+        made, "doc_id BIGINT, content BIGINT, fingerprint BIGINT")
 
 
 class VantageTree:
@@ -220,24 +221,29 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` that links reach."""
+    """``doc_id``, ``content``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` that links reach.
+
+    ``stays`` marks the document that stands for its component: the one with that
+    ``doc_id``, or any one where no document has an id.
+    """
     spark = docs.sparkSession
     fingerprints(docs, shingle_words).write.parquet(path := fresh_dir(spark, "simhash"))
     marked = spark.read.parquet(path)
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    distinct = marked.groupBy("fingerprint").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "content")).alias("first"))
     roots = connected(near_links(distinct, max_bits))
     placed = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
-    named = (placed.where("root IS NOT NULL").groupBy("root").agg(F.min("first").alias("component")))
+    named = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("first").alias("component"))
     component = (placed.join(named, "root", "left")
-                 .select("fingerprint", F.coalesce("component", "first").alias("component_id")))
-    return marked.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+                 .select("fingerprint", F.coalesce("component", "first").alias("component")))
+    return marked.join(component, "fingerprint").selectExpr(
+        "doc_id", "content", "fingerprint", "component.doc_id AS component_id",
+        "doc_id <=> component.doc_id AND content = component.content AS stays")
 
 
 def distinct_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each component, the one with the smallest ``doc_id``, with all its columns.
-
-    Rows without a ``doc_id`` stay, and repeated rows of a document share its fate.
-    """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """One document of each component, with all its columns. Rows repeated as a whole share its fate."""
+    dropped = near_duplicates(docs, shingle_words, max_bits).where("NOT stays").select(
+        F.col("doc_id").alias("dropped_id"), F.col("content").alias("dropped_content")).distinct()
+    return docs.join(dropped, docs["doc_id"].cast("bigint").eqNullSafe(dropped["dropped_id"])
+                     & (F.xxhash64(docs["text"]) == dropped["dropped_content"]), "left_anti")

@@ -16,7 +16,7 @@ import pytest
 import xxhash
 
 from ferry.llm import (byte_bpe, exact_dedup, html_text, language_id, line_dedup, packing, pii, quality_rules, queries,
-                       simhash, toxicity)
+                       samples, simhash, toxicity)
 from tests.sqlcheck import assert_matches
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, digest STRING"
@@ -217,6 +217,21 @@ def test_near_duplicates_match_comparing_all_pairs(spark, small_dir):
     assert [r.component_id for r in rows] == component.tolist()
 
 
+def test_one_near_duplicate_stays_whatever_its_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("apple", "stone", "river")]
+    rows = [(1, texts[0]), (5, texts[0]), (5, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2].upper())]
+    kept = simhash.distinct_documents(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {(r.doc_id, r.text.lower()) for r in kept} == {(1, texts[0]), (5, texts[1]), (None, texts[2])} and len(kept) == 3
+
+
+def test_samples_take_the_lowest_hashes_and_each_document_once(spark):
+    labels = spark.range(20_000).selectExpr("id doc_id", "IF(id % 10 = 0, 'rare', 'common') label")
+    docs = spark.range(60_000).selectExpr("IF(id < 20000, id, 7) doc_id", "concat('text ', IF(id < 20000, id, 7)) text")
+    found = samples.labelled_texts(docs, labels.union(labels.where("doc_id = 7")), "label", 300, 500)
+    ranked = labels.selectExpr("*", "row_number() OVER (PARTITION BY label ORDER BY xxhash64(doc_id)) place").where("place <= 250")
+    assert len(found) == 500 and set(found) == {(f"text {r.doc_id}", r.label) for r in ranked.collect()}
+
+
 def test_links_in_crowded_shards_and_across_their_borders(spark):
     chance = np.random.default_rng(5)
     centres = chance.integers(0, 1 << 63, 300).astype(np.uint64)
