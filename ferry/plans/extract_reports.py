@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ferry.functions.keyset import quoted
 from ferry.operators import extract, specs
 from ferry.plans.tables import REPORT_CURSOR, VOTER_FILTERS, VOTER_KEY, VOTER_WM, read_table
+from ferry.session import fresh_dir
 from ferry.spec import Cursor
 
 VOTER_COLUMNS_SHORT = ["id", "booth_id", "voter_id", "sir_verified", "updated_at"]
@@ -166,9 +167,15 @@ FROM j
 """
 
 
-def load_job_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The spec table normalized, with defaults and a validity flag."""
-    return specs.load_job_specs(read_table(spark, tables_dir, "sync_jobs"))
+def load_job_specs(spark: SparkSession, tables_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """The spec table normalized, with defaults and a validity flag.
+
+    Invalid specs are also written to ``rejected_dir`` (default: a new folder) with the rules they break.
+    """
+    jobs = read_table(spark, tables_dir, "sync_jobs")
+    _, rejected = specs.split_specs(jobs)
+    rejected.write.parquet(rejected_dir or fresh_dir(spark, "rejected-specs"))
+    return specs.load_job_specs(jobs)
 
 
 LOAD_JOB_SPECS_SQL = """

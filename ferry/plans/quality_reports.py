@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ferry.operators import quality
 from ferry.plans.tables import VOTER_FILTERS, VOTER_KEY, VOTER_WM, read_table
+from ferry.session import fresh_dir
 from ferry.spec import Cursor
 
 # Qualifying voter rows (job filter, change time present), in SQL.
@@ -103,10 +104,20 @@ FROM a FULL OUTER JOIN b ON a.booth_id IS NOT DISTINCT FROM b.booth_id
 """
 
 
+def validated_voters(spark: SparkSession, tables_dir: str, side_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(clean, quarantined)`` voter rows.
+
+    Quarantined rows are written, whole and with their reason, to the side table ``side_dir``
+    (default: a new folder). Clean rows are passed on unchanged, without a copy of them.
+    """
+    clean, bad = quality.split_quarantine(_source(spark, tables_dir))
+    bad.write.parquet(side_dir := side_dir or fresh_dir(spark, "quarantine"))
+    return clean, spark.read.schema(bad.schema).parquet(side_dir)
+
+
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Voter rows a job cannot copy or key safely, with the first rule each breaks."""
-    _, bad = quality.split_quarantine(_source(spark, tables_dir))
-    return bad.select("id", "reason")
+    """Voter rows a job cannot copy or key safely, with the first rule each breaks, from the side table."""
+    return validated_voters(spark, tables_dir)[1].select("id", "reason")
 
 
 QUARANTINE_BAD_ROWS_SQL = """

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ferry.operators import runs as R
 from ferry.plans.tables import AGE_AS_OF, read_table
+from ferry.session import fresh_dir
+from ferry.sources.control import ControlTables
 
 
 def _runs(spark, tables_dir):
@@ -21,14 +23,24 @@ def _transitions(spark, tables_dir):
     return read_table(spark, tables_dir, "status_events")
 
 
+def _appended(spark: SparkSession, runs: DataFrame, log_dir: str | None) -> DataFrame:
+    """The run log under ``log_dir`` (default: a new one) after ``runs`` were appended to it."""
+    log = ControlTables(spark, log_dir or fresh_dir(spark, "run-log"), new=log_dir is None)
+    log.append_runs(runs, fresh_ids=log_dir is None, files=None)
+    return log.runs()
+
+
 # Distinct runs and distinct transitions, in SQL.
 RUNS_CTE = "r AS (SELECT DISTINCT ON (run_id) * FROM sync_runs)"
 TRANSITIONS_CTE = "t AS (SELECT DISTINCT ON (table_name, seq) * FROM status_events)"
 
 
-def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run-log rows derived from the success and error transitions."""
-    return R.run_log(_transitions(spark, tables_dir))
+def run_log(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """The run log after the cycles of all success and error transitions were appended to it.
+
+    Cycles that the log under ``log_dir`` holds already are skipped, so a rerun adds nothing.
+    """
+    return _appended(spark, R.run_log(_transitions(spark, tables_dir)), log_dir)
 
 
 RUN_LOG_SQL = f"""
@@ -121,9 +133,12 @@ WHERE rn <= 10
 """
 
 
-def prune_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The run log after retention keeps ten runs up to each job's last success."""
-    return R.prune_runs(_runs(spark, tables_dir), 10)
+def prune_runs(spark: SparkSession, tables_dir: str, pruned_dir: str | None = None) -> DataFrame:
+    """The run log after retention keeps ten runs up to each job's last success.
+
+    It is written as a log of its own, under ``pruned_dir`` if given; the full log stays as it is.
+    """
+    return _appended(spark, R.prune_runs(_runs(spark, tables_dir), 10), pruned_dir)
 
 
 PRUNE_RUNS_SQL = f"""WITH {RUNS_CTE},
