@@ -23,9 +23,16 @@ from pyspark.sql import DataFrame
 
 from ferry.llm.batches import portions, strings
 
+# A head holds only comments, data elements and white space; anything else ends it, as its end tag may be left out.
+# An element left open in a head ends with the head, and so does a quote.
+QUOTED = r"(?:[^{0}<]++|<(?!/?(?:base|body|head|link|meta|script|style|title)\b))*+"
+HEAD = (r"<head(?=[\s>])[^>]*+>(?:\s++|<!--.*?(?:-->|(?=</head\s*>)|\Z)"
+        r"|<title\b.*?(?:</title\s*>|(?=</head\s*>|<body[\s>])|\Z)"
+        r"|<(?P<data>script|style|template|noscript)\b.*?(?:</(?P=data)\s*>|(?=</head\s*>)|\Z)"
+        r"|<(?:base|link|meta)\b(?:(?:[^>\"']++|\"" + QUOTED.format('\\"') + r"\"|'" + QUOTED.format("'") + r"')*+>|[^>]*+>))*+")
 # What is no text at all, or a tag with its name and attributes.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|iframe|svg|textarea|select|title|head(?=[\s>]))\b.*?(?:</(?P=raw)\s*>|\Z)"
+    HEAD + r"|<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|iframe|svg|textarea|select|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9-]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>",
     re.S | re.I)
 # Elements within a line; every other one ends the block before it.

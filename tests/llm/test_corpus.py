@@ -198,6 +198,13 @@ def test_main_text_of_pages():
     assert html_text.main_text("") == "" and html_text.main_text("<p <<div>") is not None
 
 
+@pytest.mark.parametrize("head", [
+    "<head><title>T</title><meta name=a content='b > <i>c</i>'><body>", "<head><title>T</title><script>var a = '<p>no';</script>",
+    "<head><title>T</head><body>", "<head><meta content=\"a><link href=\"b\"></head><body>", "<head><!-- no </head><body>"])
+def test_a_head_ends_without_its_end_tag(head):
+    assert html_text.main_text(f"<html>{head}<article><h1>Fish</h1><p>One word</article>") == "Fish\n\nOne word"
+
+
 def slow_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
