@@ -41,10 +41,13 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 # Elements that hold others, and so say where a block lies.
 HOLDERS = frozenset("article aside body div dl fieldset footer form header li main menu nav ol section table ul".split())
 SIDE_ELEMENTS = frozenset("aside footer form menu nav".split())
+# A name such as has-sidebar tells of a side element elsewhere, and category-social of a topic.
 SIDE_NAMES = re.compile(
-    r"(?:^|[\s\"'_=-])(?:ad|ads|advert\w*|banner|breadcrumbs?|byline|captcha|comments?|consent|cookies?|copyright|disclaimer|"
+    r"(?:^|[\s\"'_=-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bcategory[_-])(?<!\btag[_-])(?!(?<=\bno[_-])sidebar)(?:ad|ads|advert\w*|banner|breadcrumbs?|byline|captcha|comments?|consent|cookies?|copyright|disclaimer|"
     r"footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|"
     r"replies|share|sharing|sidebar|signup|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s\"'_-])", re.I)
+# A text block of so many words outside articles can be a page's main text.
+RUNNING_WORDS = 40
 NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
@@ -57,24 +60,33 @@ class Block(NamedTuple):
 
 
 class Element(NamedTuple):
+    """An open element: whether it lies in an article and in a side element, and how many elements around are named as one."""
+
     name: str
     article: int
     side: int
+    named: int
 
 
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page from top to bottom."""
+    """The text blocks of a page from top to bottom.
+
+    Names can mark a wrapper of the whole page, so an article lies aside by name only if
+    more such names stand around it than around other main text of the page.
+    """
     found: list[Block] = []
+    names: list[int] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_elements = [Element("", 0, 0)]
+    open_elements = [Element("", 0, 0, 0)]
     in_link, at = False, 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             inside = " ".join(html.unescape("".join(linked)).split())
-            found.append(Block(text, len(text.split()), len(inside) / len(text), *open_elements[-1][1:]))
+            found.append(Block(text, len(text.split()), len(inside) / len(text), *open_elements[-1][1:3]))
+            names.append(open_elements[-1].named)
         parts.clear()
         linked.clear()
 
@@ -102,14 +114,20 @@ def blocks(page: str) -> list[Block]:
                     del open_elements[level:]
     add(page[at:])
     close()
-    return found
+    fewest = min((n for b, n in zip(found, names) if not b.side and (b.article or b.words >= RUNNING_WORDS and b.links < 0.5)),
+                 default=0)
+    return [b._replace(side=int(b.side or n > (fewest if b.article else 0))) for b, n in zip(found, names)]
 
 
 def _inside(holder: Element, name: str, attributes: str) -> Element:
-    """The element within another; a header counts as part of an article that it stands in."""
+    """The element within another; a header counts as part of an article that it stands in.
+
+    The main element holds what the page is about, whatever the names around it.
+    """
     named = name != "body" and any(SIDE_NAMES.search(m.strip("\"'")) for m in NAMING.findall(attributes))
-    side = name in SIDE_ELEMENTS or named or name == "header" and not holder.article
-    return Element(name, int(holder.article or name in ("article", "main")), int(holder.side or side))
+    side = name in SIDE_ELEMENTS or name == "header" and not holder.article
+    return Element(name, int(holder.article or name in ("article", "main")), int(holder.side or side),
+                   0 if name == "main" else holder.named + named)
 
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "article", "side")

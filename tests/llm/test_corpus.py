@@ -205,6 +205,21 @@ def test_a_head_ends_without_its_end_tag(head):
     assert html_text.main_text(f"<html>{head}<article><h1>Fish</h1><p>One word</article>") == "Fish\n\nOne word"
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="layout has-sidebar">', '<div class="content-sidebar-wrap">', '<div class="sidebar"><main>', '<div class="menu-open" id="page">'])
+def test_a_wrapper_named_like_a_side_element_keeps_its_article(wrapper):
+    page = f"""{wrapper}<article class="post category-social"><h1>Fish</h1><p>One word</p>
+        <div id="comments"><article class="comment"><p>First!</p></article></div></article>
+        <div class="sidebar"><article><p>Read this too</p></article></div><div class="footer">(c) me</div></div>"""
+    assert html_text.main_text(page) == "Fish\n\nOne word"
+
+
+def test_articles_in_a_sidebar_are_no_main_text():
+    story = "The river was green and the house stood by it. " * 5
+    page = f'<div class="post"><p>{story}</p></div><div class="sidebar"><article><p>Read this too</p></article></div>'
+    assert html_text.main_text(page) == story.strip()
+
+
 def slow_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
