@@ -28,7 +28,15 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# The form of an IBAN also fits capitals and digits in the words after it.
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+WORD = re.compile(r"[A-Z0-9]+")
+# Characters of an IBAN by country, without spaces.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 NATIONAL_ID = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 # Words that name the number beside them, in English, German, French and Spanish.
@@ -93,6 +101,22 @@ def proposals(kind: str, text: str) -> Iterator[tuple[int, int]]:
             yield match.span()
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts: each as long as its country has them, or elsewhere up to the last word end that passes the check."""
+    match = IBAN.search(text)
+    while match:
+        start, free = match.start(), match.start() + 4
+        ends = [word.end() for word in WORD.finditer(text, start, match.end())]
+        length = IBAN_LENGTHS.get(text[start:start + 2])
+        for end in reversed(ends):
+            size = end - start - text.count(" ", start, end)
+            if (size == length if length else size >= 15) and mod97(text[start:end]):
+                yield start, end
+                free = end
+                break
+        match = IBAN.search(text, free)
+
+
 def score(kind: str, text: str, start: int, end: int) -> float:
     """How likely a proposed number is what its form says, from 0 to 1."""
     near = text[max(0, start - CONTEXT_CHARACTERS):start] + " " + text[end:end + CONTEXT_CHARACTERS]
@@ -102,10 +126,8 @@ def score(kind: str, text: str, start: int, end: int) -> float:
 def find_spans(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of all spans by start, then kind as listed in ``KINDS``."""
     spans = [(start, KINDS.index(kind), end) for kind in BASE_KINDS for start, end in proposals(kind, text)]
-    for kind, pattern in (("iban", IBAN), ("national_id", NATIONAL_ID)):
-        for match in pattern.finditer(text):
-            if (kind != "iban" or mod97(match[0])) and score(kind, text, *match.span()) >= LEAST_SCORE:
-                spans.append((match.start(), KINDS.index(kind), match.end()))
+    for kind, found in (("iban", accounts(text)), ("national_id", (m.span() for m in NATIONAL_ID.finditer(text)))):
+        spans += [(start, KINDS.index(kind), end) for start, end in found if score(kind, text, start, end) >= LEAST_SCORE]
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(spans)]
 
 

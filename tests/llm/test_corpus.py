@@ -190,6 +190,15 @@ def test_personal_data():
     assert pii.find_spans("a" * 100_000 + "1" * 100_000 + "@") == []
 
 
+@pytest.mark.parametrize("text", [
+    "{de} BIC COBADEFFXXX", "{de} 2024", "{de} {gb} EUR 50", "REF AB12 {de} PAID", "{gb}", "DE89370400440532013000 BIC {gb} X"])
+def test_bank_accounts_beside_capitals_and_digits(text):
+    numbers = {"de": "DE89 3704 0044 0532 0130 00", "gb": "GB82 WEST 1234 5698 7654 32"}
+    text = text.format(**numbers)
+    found = [text[a:b] for a, b, kind in pii.find_spans(text) if kind == "iban"]
+    assert found == [n for n in ("DE89370400440532013000", *numbers.values()) if n in text]
+
+
 def test_main_text_of_pages():
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><a href=/>Home</a></nav>
         <div class="ad">Buy this now</div><article><h1>Fish &amp; chips</h1><p>One <b>bold</b><br>word<p>Two&nbsp;
