@@ -125,17 +125,26 @@ def visits(encoded: DataFrame, shares: Mapping[str, float] | None, window_tokens
     spark = encoded.sparkSession
     parts = encoded.withColumn("part", F.shiftright("member", 33))
     sums = parts.groupBy("queue", "part").agg(F.sum("n").alias("tokens"))
-    total = sums.agg(F.sum("tokens")).first()[0] or 1
-    queues = sums.groupBy("queue").agg(F.sum("tokens").alias("all"))
     wanted = spark.createDataFrame([(k, float(v)) for k, v in (shares or {}).items()], "queue STRING, share DOUBLE")
-    credit = (queues.join(wanted, "queue", "left")
-              .withColumn("quantum", F.coalesce("share", F.col("all") / total) * window_tokens)
+    queues = sums.groupBy("queue").agg(F.sum("tokens").alias("all")).join(wanted, "queue", "left")
+    total, others, named = (n or 0 for n in queues.agg(
+        F.sum("all"), F.sum(F.when(F.col("share").isNull(), F.col("all"))), F.sum("share")).first())
+    # The other sources divide what the named ones leave.
+    left = 1 - named if named < 1 - 1e-9 else 0
+    credit = (queues.withColumn("share", F.coalesce(F.col("share") / max(named, 1), F.col("all") / (others or 1) * left))
+              .withColumn("quantum", F.when(F.col("share") > 0, F.col("share")).otherwise(F.col("all") / (total or 1)) * window_tokens)
               # A visit every so many windows, when the credit is worth it, but at least one before the queue would be over.
               .withColumn("every", F.greatest(F.lit(1), F.least(F.ceil(least_run / F.col("quantum")),
                                                                 F.ceil(F.col("all") / F.col("quantum")))))
               .withColumn("credit", F.col("quantum") * F.col("every"))
-              .withColumn("first", F.floor(F.expr("pmod(xxhash64(queue), 65536) / 65536.0D") * F.col("every")))
-              .select("queue", "every", "credit", "first"))
+              # Queues with equal pauses start evenly spread, so that each window gets its part of them.
+              .withColumn("first", F.floor(F.cume_dist().over(Window.partitionBy("every").orderBy(F.xxhash64("queue"), "queue"))
+                                           * F.col("every")) % F.col("every")))
+    if shares:
+        # Sources without any share follow when those with one are over.
+        over = credit.where("share > 0").agg(F.max(F.col("first") + F.col("every") * F.ceil(F.col("all") / F.col("credit")))).first()[0]
+        credit = credit.withColumn("first", F.col("first") + F.when(F.col("share") > 0, 0).otherwise(over or 0))
+    credit = credit.select("queue", "every", "credit", "first")
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sums.select("queue", "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base"))
     placed = (parts.select("member", "queue", "part", "n", "before").join(bases, ["queue", "part"])
@@ -178,7 +187,7 @@ def pack(docs: DataFrame, tokenizer_path: str, shares: Mapping[str, float] | Non
     """One row for each piece of a document: where it lies and its ``ids`` (little-endian unsigned 32-bit integers).
 
     ``shares`` gives the share of tokens that sources are to have in each window while
-    they last; others keep the share they have in the corpus. The ids are written
+    they last; others divide the rest as in the corpus, or follow if there is none. The ids are written
     once to the checkpoint folder and only moved together with their finished pieces.
     """
     spark = docs.sparkSession

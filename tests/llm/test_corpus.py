@@ -190,6 +190,17 @@ def test_personal_data():
     assert pii.find_spans("a" * 100_000 + "1" * 100_000 + "@") == []
 
 
+@pytest.mark.parametrize("shares, windows", [({"src0": 0.5}, 18), ({"src0": 0.6, "src1": 0.4}, 15), ({"src0": 0.5, "none": 0.3}, 18)])
+def test_named_sources_get_their_share_over_many_windows(spark, shares, windows):
+    docs = spark.range(4_000).selectExpr("id doc_id", "repeat('a ', 99) text", "concat('src', id % 20) source").repartition(3, "doc_id")
+    packed = packing.pack(docs, queries.tokenizer_file("word_bpe_49k.json"), shares, window_tokens=2048, least_run=64)
+    rows = packed.selectExpr("doc_id % 20 source", "length", "sequence_id").collect()
+    assert sum(r.length for r in rows) == 400_000
+    first = [r for r in rows if r.sequence_id < windows]
+    share = sum(r.length for r in first if r.source == 0) / sum(r.length for r in first)
+    assert abs(share - shares["src0"]) < 0.03
+
+
 @pytest.mark.parametrize("text", [
     "{de} BIC COBADEFFXXX", "{de} 2024", "{de} {gb} EUR 50", "REF AB12 {de} PAID", "{gb}", "DE89370400440532013000 BIC {gb} X"])
 def test_bank_accounts_beside_capitals_and_digits(text):
