@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import byte_bpe, exact_dedup, html_text, language_id, line_dedup, packing, pii, quality_rules, simhash, toxicity
+from ferry.llm import (byte_bpe, exact_dedup, html_text, language_id, line_dedup, packing, pii, quality_rules,
+                       repeated_passages, simhash, toxicity)
 from ferry.llm.samples import fold
 
 
@@ -86,3 +87,9 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def unrepeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in a passage of an earlier one, with a digest of the rest."""
+    found = repeated_passages.without_repeats(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
