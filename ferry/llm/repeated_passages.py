@@ -41,6 +41,8 @@ KEY_WORDS = 16
 #: largest hashes, so many at most: any other one then has less than that part of all pieces.
 LARGEST_BLOCK = 2_000
 MOST_LARGE = 100_000
+#: So much of a window's hash is sent: windows are only compared within a block, where the hash of a row of words agrees already.
+SENT_BYTES = 6
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_PIECES = 300_000
 BASE = 0x9E3779B97F4A7C13
@@ -117,6 +119,17 @@ def cut(documents: list[bytes], known: WordHashes, large: np.ndarray) -> tuple[n
     return document[begins], offset[begins], begins, ends, key[begins].view(np.int64), piece.view(np.int64), windows
 
 
+def short(windows: np.ndarray) -> bytes:
+    return windows.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].tobytes()
+
+
+def numbers(windows: bytes) -> list[int]:
+    """The hashes that ``short`` wrote."""
+    full = np.zeros((len(windows) // SENT_BYTES, 8), np.uint8)
+    full[:, :SENT_BYTES] = np.frombuffer(windows, np.uint8).reshape(-1, SENT_BYTES)
+    return full.view("<u8").ravel().tolist()
+
+
 def places(docs: DataFrame, large: np.ndarray) -> DataFrame:
     """Where each ``piece`` of each document stands: ``key``, ``doc``, ``content`` (hash of the whole text), ``start``, ``n_windows``."""
 
@@ -129,8 +142,8 @@ def places(docs: DataFrame, large: np.ndarray) -> DataFrame:
                 [pa.array(key), pa.array(piece), batch["doc"].take(document), batch["content"].take(document),
                  pa.array(offset), pa.array(ends - begins)], ["key", "piece", "doc", "content", "start", "n_windows"])
 
-    return docs.selectExpr(NAMED, "xxhash64(text) content", "text").mapInArrow(
-        filed, "key BIGINT, piece BIGINT, doc BIGINT, content BIGINT, start BIGINT, n_windows BIGINT")
+    return docs.selectExpr(NAMED, "hash(text) content", "text").mapInArrow(
+        filed, "key BIGINT, piece BIGINT, doc BIGINT, content INT, start BIGINT, n_windows BIGINT")
 
 
 def large_keys(docs: DataFrame) -> np.ndarray:
@@ -155,18 +168,18 @@ def reference_pieces(docs: DataFrame, large: np.ndarray) -> DataFrame:
                                               ["key", "piece", "first", "last", "windows"])
 
         def met_again() -> pa.RecordBatch:
-            rows = [(k, p, min(own), max(own), None) for (k, p), own in met.items() if len(own) > 1]
+            rows = [(k, p, *own, None) for (k, p), own in met.items() if len(own) > 1]
             met.clear()
             return batch_of(rows)
 
         for batch in portions(batches):
             document, _, begins, ends, key, piece, windows = cut(utf8(batch["text"]), known, large)
-            ids, held, new = batch["doc"].to_numpy()[document].tolist(), windows.tobytes(), []
-            for k, p, doc, a, b in zip(key.tolist(), piece.tolist(), ids, (begins * 8).tolist(), (ends * 8).tolist()):
+            ids, held, new = batch["doc"].to_numpy()[document].tolist(), short(windows), []
+            for k, p, doc, a, b in zip(key.tolist(), piece.tolist(), ids, (begins * SENT_BYTES).tolist(), (ends * SENT_BYTES).tolist()):
                 if own := met.get((k, p)):
-                    met[k, p] = min(*own, doc), max(*own, doc)
+                    met[k, p] = min(own[0], doc), max(own[-1], doc)
                 else:
-                    met[k, p] = (doc, doc)
+                    met[k, p] = (doc,)
                     new.append((k, p, doc, doc, held[a:b]))
                 if len(new) == 20_000:
                     yield batch_of(new)
@@ -222,7 +235,7 @@ def parse(found: dict[int, list]) -> Iterator[tuple[int, int, list[tuple[int, in
     for first, together in groupby(sorted(found.items(), key=lambda item: item[1][0]), key=lambda item: item[1][0]):
         new = []
         for piece, (_, last, windows) in together:
-            held = np.frombuffer(windows, np.int64).tolist() if len(found) > 1 else []
+            held = numbers(windows) if len(found) > 1 else []
             factors = block.factors(held)
             new.append((held, factors))
             if factors or last > first:
@@ -291,6 +304,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 [batch["doc_id"], pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
-    own = docs.selectExpr("CAST(doc_id AS BIGINT) doc_id", NAMED, "xxhash64(text) content", "text")
+    own = docs.selectExpr("CAST(doc_id AS BIGINT) doc_id", NAMED, "hash(text) content", "text")
     return own.join(repeated_windows(docs), ["doc", "content"], "left").select("doc_id", "text", "spans").mapInArrow(
         trimmed, "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING")
