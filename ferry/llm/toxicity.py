@@ -35,10 +35,12 @@ PER_LABEL = 2_500
 SAMPLE = 5_000
 #: Clean and toxic are told apart from this score on.
 TOXIC_FROM = 0.7
-#: A feature marks tokens if so many toxic documents have it, and so many times more of them than clean ones.
+#: A feature marks tokens if so many toxic documents of the sample have it, at least this share of them, and so many
+#: times more of them than clean ones. Among many documents a few share some word by accident.
 LEAST_DOCUMENTS = 3
+LEAST_SHARE = 0.008
 LEAST_RATIO = 25
-#: The chain runs over so many tokens at a time.
+#: Documents are laid out in rows of so many tokens; what one row says about the next is carried over.
 CHAIN = 64
 EPOCHS = 15
 CHAINS_AT_ONCE = 4_096
@@ -60,29 +62,57 @@ def features(word: str) -> list[int]:
     return [0, *(h % BUCKETS for h in hashes(word))]
 
 
-def chains(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's tokens as rows of ``CHAIN``; the mask says which places hold one."""
+def chains(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's tokens as rows of ``CHAIN``, which places hold one, and which rows begin a document."""
     rows = [-(-len(v) // CHAIN) for v in values]
     out, mask = np.zeros((sum(rows), CHAIN)), np.zeros((sum(rows), CHAIN), bool)
     flat, filled, at = out.reshape(-1), mask.reshape(-1), 0
     for v, n in zip(values, rows):
         flat[at:at + len(v)], filled[at:at + len(v)] = v, True
         at += n * CHAIN
-    return out, mask
+    begins = np.zeros(len(out), bool)
+    begins[np.cumsum([0, *rows])[:-1][np.array(rows) > 0]] = True
+    return out, mask, begins
 
 
-def marginals(emission: np.ndarray, mask: np.ndarray, follow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def messages(across: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the tokens before and after each row say about its two ends.
+
+    ``across`` has, for each row, the weight of each last tag after each tag before the row.
+    """
+    n = len(across)
+    before, after = np.full((n, 2), 0.5), np.ones((n, 2))
+    place = np.arange(n) - np.maximum.accumulate(np.where(begins, np.arange(n), 0))
+    later = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1])[1:]
+    for rows in later:
+        told = np.einsum("ns,nst->nt", before[rows - 1], across[rows - 1])
+        before[rows] = told / told.sum(axis=1, keepdims=True)
+    for rows in reversed(later):
+        told = np.einsum("nst,nt->ns", across[rows], after[rows])
+        after[rows - 1] = told / told.sum(axis=1, keepdims=True)
+    return before, after
+
+
+def marginals(emission: np.ndarray, mask: np.ndarray, follow: np.ndarray, begins: np.ndarray | None = None,
+              before: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The chance of tag 1 at each token, and how often each tag is expected to follow each (by forward-backward).
 
     ``emission`` is how much a token speaks for tag 1 over tag 0; ``follow`` holds the
-    weights of tag pairs, its last row those of a chain's first tag.
+    weights of tag pairs, its last row those of a document's first tag. Rows that do not begin a document
+    go on from the one before, or from the known chances ``before`` of the tag that came last.
     """
     n, width = emission.shape
+    begins = np.ones(n, bool) if begins is None else begins
     pairs, seen = np.exp(follow[:2]), np.stack([np.ones_like(emission), np.exp(np.clip(emission, -30, 30))], axis=2)
-    forward, backward = np.empty((n, width, 2)), np.ones((n, width, 2))
+    # For each tag before the row and each tag of a token: the weight of all tags between.
+    ahead, backward = np.empty((n, width, 2, 2)), np.ones((n, width, 2))
+    step = np.where(begins[:, None, None], np.exp(follow[2]), pairs)
     for t in range(width):
-        step = seen[:, t] * (np.exp(follow[2]) if t == 0 else forward[:, t - 1] @ pairs)
-        forward[:, t] = step / step.sum(axis=1, keepdims=True)
+        step = step * seen[:, t, None]
+        ahead[:, t] = step / step.sum(axis=(1, 2), keepdims=True)
+        step = (ahead[:, t].reshape(-1, 2) @ pairs).reshape(-1, 2, 2)
+    before, backward[:, -1] = messages(ahead[:, -1], begins) if before is None else (before, 1.0)
+    forward = ahead[:, :, 0] * before[:, None, :1] + ahead[:, :, 1] * before[:, None, 1:]
     for t in range(width - 2, -1, -1):
         step = (seen[:, t + 1] * backward[:, t + 1]) @ pairs.T
         backward[:, t] = np.where(mask[:, t + 1, None], step / step.sum(axis=1, keepdims=True), 1)
@@ -118,8 +148,8 @@ class Model:
     def chances(self, emissions: list[np.ndarray]) -> list[np.ndarray]:
         if not any(map(len, emissions)):
             return emissions
-        emission, mask = chains(emissions)
-        chance = marginals(emission, mask, self.follow)[0].reshape(-1)
+        emission, mask, begins = chains(emissions)
+        chance = marginals(emission, mask, self.follow, begins)[0].reshape(-1)
         starts = np.cumsum([0, *(-(-len(e) // CHAIN) * CHAIN for e in emissions)])
         return [chance[a:a + len(e)] for a, e in zip(starts, emissions)]
 
@@ -146,7 +176,8 @@ def marks(documents: list[np.ndarray], toxic: np.ndarray, spelled: list[np.ndarr
 
     none = np.zeros(0, np.uint64)
     marked, n = found_in(np.flatnonzero(toxic))
-    marked, n = marked[n >= LEAST_DOCUMENTS], n[n >= LEAST_DOCUMENTS]
+    often = n >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic.sum())
+    marked, n = marked[often], n[often]
     if not len(marked):
         return marked
     others, m = found_in(np.flatnonzero(~toxic), marked)
@@ -175,12 +206,14 @@ def train(sample: list[tuple[str, int]]) -> Model:
     own = np.concatenate([[0, *(h % np.uint64(BUCKETS)).tolist()] for h in spelled]).astype(np.int64)
     starts = np.concatenate([[0], np.cumsum(np.array(lengths) + 1)])
     # All chains with a tagged token, and three others for each of them.
-    truth, mask = chains([word_marked[d] * float(label) for d, label in zip(documents, toxic)])
+    truth, mask, begins = chains([word_marked[d] * float(label) for d, label in zip(documents, toxic)])
     words = chains(documents)[0].astype(np.int64)
     tagged = truth.any(axis=1)
     others = chance.permutation(np.flatnonzero(~tagged))[:3 * tagged.sum() + 100]
     chosen = np.concatenate([np.flatnonzero(tagged), others])
-    truth, mask = truth[chosen], mask[chosen]
+    last = np.append(0, truth[:-1, -1])[chosen]  # the tag before each chain, where it goes on from another
+    before = np.stack([1 - last, last], axis=1)
+    truth, mask, begins = truth[chosen], mask[chosen], begins[chosen]
     # Only the words of these chains take part in training.
     used, words = np.unique(words[chosen], return_inverse=True)
     words = words.reshape(truth.shape)
@@ -190,13 +223,16 @@ def train(sample: list[tuple[str, int]]) -> Model:
     for _ in range(EPOCHS):
         for part in np.array_split(chance.permutation(len(truth)), -(-len(truth) // CHAINS_AT_ONCE)):
             y, real, w = truth[part], mask[part], words[part]
-            p, expected = marginals(np.bincount(place_used, weights[own_used], len(used))[w], real, model.follow)
+            p, expected = marginals(np.bincount(place_used, weights[own_used], len(used))[w], real, model.follow, begins[part],
+                                    before[part])
             by_word = np.bincount(w.ravel(), ((y - p) * real).ravel(), len(used))
             slope = np.bincount(own_used, by_word[place_used], BUCKETS) - 0.01 * weights
             moved += slope ** 2
             weights += 0.5 * slope / np.sqrt(moved)
             observed = np.array([[((y[:, :-1] == a) & (y[:, 1:] == b) & real[:, 1:]).sum() for b in (0, 1)] for a in (0, 1)])
             model.follow[:2] += np.clip((observed - expected) / len(part), -0.5, 0.5)
+            first = (y - p)[begins[part], 0].sum() / len(part)
+            model.follow[2] += np.clip([-first, first], -0.5, 0.5)
     model.weights = weights.astype(np.float32)
     emission = np.add.reduceat(weights[own], starts[:-1])
     found = [signs(c) for i in range(0, len(documents), 250)
