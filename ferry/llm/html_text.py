@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -30,16 +31,20 @@ HEAD = (r"<head(?=[\s>])[^>]*+>(?:\s++|<!--.*?(?:-->|(?=</head\s*>)|\Z)"
         r"|<title\b.*?(?:</title\s*>|(?=</head\s*>|<body[\s>])|\Z)"
         r"|<(?P<data>script|style|template|noscript)\b.*?(?:</(?P=data)\s*>|(?=</head\s*>)|\Z)"
         r"|<(?:base|link|meta)\b(?:(?:[^>\"']++|\"" + QUOTED.format('\\"') + r"\"|'" + QUOTED.format("'") + r"')*+>|[^>]*+>))*+")
-# What is no text at all, or a tag with its name and attributes.
-MARKUP = re.compile(
-    HEAD + r"|<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|iframe|svg|textarea|select|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9-]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>",
-    re.S | re.I)
+# What is no text at all, or a tag with its name and attributes. A tag that never ends has an empty `open`.
+MARKUP, LOOSE_MARKUP = (re.compile(
+    HEAD + r"|<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^<>]*+(?<=/)>"
+    r"|<(?P<raw>script|style|template|noscript|iframe|svg|textarea|select|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9-]*+)(?P<rest>" + attributes + r")(?:>|(?P<open>\Z))|<[!?/][^>]*+(?:>|\Z)",
+    re.S | re.I) for attributes in (r"(?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+", r"[^>]*+"))
 # Elements within a line; every other one ends the block before it.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 # Elements that hold others, and so say where a block lies.
 HOLDERS = frozenset("article aside body div dl fieldset footer form header li main menu nav ol section table ul".split())
+# Elements without an end tag, and those that end where the next of their kind starts.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+ENDED_BY_NEXT = frozenset("dd dt li option p td th tr".split())
 SIDE_ELEMENTS = frozenset("aside footer form menu nav".split())
 # A name such as has-sidebar tells of a side element elsewhere, and category-social of a topic.
 SIDE_NAMES = re.compile(
@@ -68,6 +73,15 @@ class Element(NamedTuple):
     named: int
 
 
+def tags(page: str) -> Iterator[re.Match]:
+    """The markup of a page. Once a quote or tag is left open to the end of the page, quotes are no longer minded."""
+    for tag in MARKUP.finditer(page):
+        if tag["open"] is not None:
+            yield from LOOSE_MARKUP.finditer(page, tag.start())
+            return
+        yield tag
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page from top to bottom.
 
@@ -79,7 +93,9 @@ def blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked: list[str] = []
     open_elements = [Element("", 0, 0, 0)]
+    still_open: Counter[str] = Counter()
     in_link, at = False, 0
+    aside, depth = "", 0  # an element within a line that is named as a side element, and how many of its kind are open
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -90,28 +106,43 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked.clear()
 
+    def end_from(level: int) -> None:
+        still_open.subtract(e.name for e in open_elements[level:])
+        del open_elements[level:]
+
     def add(text: str) -> None:
+        if aside:
+            return
         parts.append(text)
         if in_link:
             linked.append(text)
 
-    for tag in MARKUP.finditer(page):
+    for tag in tags(page):
         add(page[at:tag.start()])
         at = tag.end()
         name = (tag["name"] or "").lower()
         if name == "br":
             add(" ")
-        elif name == "a":
-            in_link = not tag["end"]
-        elif name and name not in INLINE:
+        elif name in INLINE:
+            if name == aside:
+                depth += -1 if tag["end"] else 1
+                aside = aside if depth else ""
+            elif not aside and not tag["end"] and name not in VOID and named_aside(tag["rest"]):
+                aside, depth = name, 1
+            elif name == "a":
+                in_link = not tag["end"]
+        elif name:
             close()
-            in_link = False
-            if name in HOLDERS and not tag["end"]:
-                open_elements.append(_inside(open_elements[-1], name, tag["rest"]))
-            elif name in HOLDERS:
-                level = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].name == name), None)
-                if level:
-                    del open_elements[level:]
+            in_link, aside = False, ""
+            if tag["end"]:
+                if still_open[name]:
+                    end_from(next(i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].name == name))
+            else:
+                if open_elements[-1].name == "p" or open_elements[-1].name == name in ENDED_BY_NEXT:
+                    end_from(len(open_elements) - 1)
+                if name in HOLDERS or name not in VOID and named_aside(tag["rest"]):
+                    open_elements.append(_inside(open_elements[-1], name, tag["rest"]))
+                    still_open[name] += 1
     add(page[at:])
     close()
     fewest = min((n for b, n in zip(found, names) if not b.side and (b.article or b.words >= RUNNING_WORDS and b.links < 0.5)),
@@ -119,12 +150,16 @@ def blocks(page: str) -> list[Block]:
     return [b._replace(side=int(b.side or n > (fewest if b.article else 0))) for b, n in zip(found, names)]
 
 
+def named_aside(attributes: str) -> bool:
+    return any(SIDE_NAMES.search(m.strip("\"'")) for m in NAMING.findall(attributes))
+
+
 def _inside(holder: Element, name: str, attributes: str) -> Element:
     """The element within another; a header counts as part of an article that it stands in.
 
     The main element holds what the page is about, whatever the names around it.
     """
-    named = name != "body" and any(SIDE_NAMES.search(m.strip("\"'")) for m in NAMING.findall(attributes))
+    named = name != "body" and named_aside(attributes)
     side = name in SIDE_ELEMENTS or name == "header" and not holder.article
     return Element(name, int(holder.article or name in ("article", "main")), int(holder.side or side),
                    0 if name == "main" else holder.named + named)

@@ -111,7 +111,8 @@ def marginals(emission: np.ndarray, mask: np.ndarray, follow: np.ndarray, begins
         step = step * seen[:, t, None]
         ahead[:, t] = step / step.sum(axis=(1, 2), keepdims=True)
         step = (ahead[:, t].reshape(-1, 2) @ pairs).reshape(-1, 2, 2)
-    before, backward[:, -1] = messages(ahead[:, -1], begins) if before is None else (before, 1.0)
+    last = np.maximum(mask.sum(axis=1) - 1, 0)
+    before, backward[:, -1] = messages(ahead[np.arange(n), last], begins) if before is None else (before, 1.0)
     forward = ahead[:, :, 0] * before[:, None, :1] + ahead[:, :, 1] * before[:, None, 1:]
     for t in range(width - 2, -1, -1):
         step = (seen[:, t + 1] * backward[:, t + 1]) @ pairs.T

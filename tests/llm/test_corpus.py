@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -304,3 +305,58 @@ def test_pipeline_keeps_the_columns_until_documents_are_packed(spark, small_dir)
     assert 0 < docs.count() < documents.count()
     packed = corpus_pipeline.run(spark, small_dir)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_chances_do_not_depend_on_how_a_text_is_laid_out(monkeypatch):
+    chance = np.random.default_rng(4)
+    emissions = [chance.normal(size=n) * 2 for n in (5, 0, 700, 64, 65, 1)]
+    model = toxicity.Model(follow=np.array([[1.5, -1.0], [-0.5, 1.0], [0.3, -0.3]]))
+    cut = model.chances(emissions)
+    monkeypatch.setattr(toxicity, "CHAIN", 1_000)
+    for a, b in zip(cut, model.chances(emissions)):
+        assert np.allclose(a, b)
+
+
+def test_toxicity_of_a_full_sample_with_many_accidental_words():
+    """2,500 documents of each label, with so many rare words that some occur in several toxic ones alone."""
+    chance = np.random.default_rng(5)
+    rare = [f"{a}{b}{c}" for a in "bcdfgklmnprst" for b in ("arom", "elin", "iput", "oska", "umer", "yfal") for c in range(150)]
+
+    def text(toxic: bool) -> str:
+        words = list(chance.choice(rare, 40))
+        if toxic:
+            words[9:9] = ["you", str(chance.choice(["zorgling", "blargface", "snirk"])), "fool"]
+        return " ".join(words)
+
+    model = toxicity.train([(text(label), int(label)) for label in (True, False) for _ in range(2_500)])
+    scores = [np.array([model.score(c) for c in model.token_chances([text(label).split() for _ in range(400)])]) for label in (True, False)]
+    assert (scores[0] >= toxicity.TOXIC_FROM).mean() >= 0.9 and (scores[1] < toxicity.TOXIC_FROM).mean() >= 0.95
+
+
+ARTICLE = "<article><h1>Of rivers</h1><p>Rivers run to the sea.</p>{}<p>And so the story ends here.</p></article>"
+
+
+@pytest.mark.parametrize("part, kept", [
+    ('<svg class="i" />', []), ("<svg><text>no</text></svg>", []), ("<title-card>A card</title-card>", ["A card"]),
+    ('<p class="advert">Buy it now</p>', []), ("<p class=advert>Buy it now", []), ("<ul><li class='ad'>Buy<li>Fine</ul>", ["Fine"]),
+    ('<p>Keep <span class="ad">buy <span>it</span> now</span> this</p>', ["Keep this"]),
+])
+def test_parts_of_an_article(part, kept):
+    assert html_text.main_text(ARTICLE.format(part)).split("\n\n") == [
+        "Of rivers", "Rivers run to the sea.", *kept, "And so the story ends here."]
+
+
+@pytest.mark.parametrize("part", ['<a "', '<a ">" ', "<!", "</", "<p class=\"", '<head><link "', "<div></ul>", "<svg "])
+def test_broken_markup_takes_linear_time(part):
+    start = time.process_time()
+    html_text.main_text(part * (500_000 // len(part)))
+    assert time.process_time() - start < 3
+
+
+def test_pages_with_missing_and_repeated_rows(spark):
+    page = ARTICLE.format("")
+    pages = spark.createDataFrame([(1, "u", page, "x"), (1, "u", page, "x"), (None, None, None, None), (2, None, "", "x")],
+                                  "page_id BIGINT, url STRING, html STRING, text STRING")
+    found = html_text.extract(pages).collect()
+    assert sorted((r.page_id or 0, r.n_chars) for r in found) == [(0, 0), (1, 62), (1, 62), (2, 0)]
+    assert all(len(r.text) == r.n_chars for r in found) and html_text.extract(pages.limit(0)).collect() == []
