@@ -45,12 +45,13 @@ from ferry.spec import Cursor
 
 BUCKET = "ferry_bucket"
 
+CYCLES_SCHEMA = ("run_id: bigint, seq: bigint, n_rows: bigint, page_rows: bigint, duration_ms: bigint, "
+                 "opens: boolean, completed_at: timestamp_ntz")
 MANIFEST_SCHEMA = (
     "paths array<string>, schema_json string, key string, n_buckets int, job string, "
     "cursor_ts string, cursor_ts_type string, cursor_key string, cursor_key_type string, "
     "batch_id bigint, published_at timestamp_ntz, "
-    "cycles struct<run_id: bigint, seq: bigint, n_rows: bigint, page_rows: bigint, duration_ms: bigint, "
-    "opens: boolean, completed_at: timestamp_ntz>"
+    f"cycles struct<{CYCLES_SCHEMA}>"
 )
 
 
@@ -262,6 +263,7 @@ class VersionedTable:
         entry = f"{self.root}/pending/{writer}"
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{entry}/writer={writer}")
         if not take_folder(self.spark, entry, f"{self.root}/manifest/version={version}"):
+            self._last = None  # the next merge starts from what the other writer published
             raise ConcurrentWriteError(f"{self.root}: version {version} was published by another writer")
         self._new = False
         self._last = Version(version, writer, tuple(paths), schema, key, n_buckets, job, cursor,
