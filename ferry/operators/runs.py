@@ -190,7 +190,12 @@ def health_summary(status: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- history and retention
 
 def recent_runs(runs: DataFrame, limit: int = 10) -> DataFrame:
-    """The newest ``limit`` runs per job by ``(completed_at, run_id)``.
+    """The newest ``limit`` runs per job by ``(completed_at, run_id)``, copies counted once."""
+    return newest_runs(distinct_runs(runs), limit)
+
+
+def newest_runs(runs: DataFrame, limit: int) -> DataFrame:
+    """The newest ``limit`` of distinct runs per job.
 
     Planned with a per-group limit before the shuffle, so each task sends at
     most ``limit`` rows per job.
@@ -198,8 +203,7 @@ def recent_runs(runs: DataFrame, limit: int = 10) -> DataFrame:
     newest_first = Window.partitionBy("table_name").orderBy(F.col("completed_at").desc(),
                                                            F.col("run_id").desc())
     return (
-        distinct_runs(runs)
-        .withColumn("_ferry_rn", F.row_number().over(newest_first))
+        runs.withColumn("_ferry_rn", F.row_number().over(newest_first))
         .where(F.col("_ferry_rn") <= limit)
         .select(*RUN_COLUMNS)
     )
@@ -212,12 +216,20 @@ def prune_runs(runs: DataFrame, keep: int = 10) -> DataFrame:
     before the job's last success plus every later run; a job that never
     succeeded keeps everything. Pruning the result again changes nothing.
     """
-    r = distinct_runs(runs)
+    return retained_runs(distinct_runs(runs), keep)
+
+
+def retained_runs(r: DataFrame, keep: int = 10) -> DataFrame:
+    """What retention leaves of distinct runs, each told by its job and ``run_id``.
+
+    Runs that it drops from a part of the log would also be dropped from the whole, so a log
+    may be retained part by part, in any order.
+    """
     last_ok = r.where(_is_success()).groupBy("table_name").agg(F.max(_run_pos()).alias("_ferry_ok"))
     marked = r.join(last_ok, on="table_name", how="left")
     after = marked.where(F.col("_ferry_ok").isNull() | (_run_pos() > F.col("_ferry_ok")))
     upto = marked.where(F.col("_ferry_ok").isNotNull() & (_run_pos() <= F.col("_ferry_ok")))
-    return after.select(*RUN_COLUMNS).unionByName(recent_runs(upto.select(*RUN_COLUMNS), keep))
+    return after.select(*RUN_COLUMNS).unionByName(newest_runs(upto.select(*RUN_COLUMNS), keep))
 
 
 # ---------------------------------------------------------------- adaptive polling

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ferry.operators import feed
+from ferry.operators import feed, history
+from ferry.plans.merge_reports import GREATEST_CHANGE_SQL
 from ferry.plans.tables import read_table
 
 
@@ -80,3 +81,30 @@ SELECT day, CAST(count(*) AS BIGINT) AS n_changes, avg(us) / 1000000.0 AS mean_d
        CAST(count(*) FILTER (WHERE us < 0) AS BIGINT) AS n_early
 FROM x GROUP BY 1
 """
+
+
+HISTORY_COLUMNS = ["id", "valid_from", "valid_to", "booth_id", "voter_id", "sir_verified", "sir_verified_by", "sir_status",
+                   "positive", "file_path", "created_at"]
+AUDITED_FIELDS = ["booth_id", "voter_id", "sir_verified", "sir_verified_by", "sir_status", "positive", "file_path"]
+
+
+def field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit trail of the voter roll: every field that a received version changed, with both values."""
+    feed = read_table(spark, tables_dir, "voter_change_feed")
+    found = history.versions(feed, "id", "updated_at", ["arrived_at"])
+    return history.field_changes(history.with_end(found, "id", "updated_at", "valid_to"), "id", "updated_at", "valid_to", AUDITED_FIELDS)
+
+
+VERSION_HISTORY_SQL = f"""
+SELECT id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to,
+       {", ".join(HISTORY_COLUMNS[3:])}
+FROM (SELECT *, row_number() OVER (PARTITION BY id, updated_at ORDER BY arrived_at DESC, {GREATEST_CHANGE_SQL}) AS rn
+      FROM voter_change_feed WHERE updated_at IS NOT NULL)
+WHERE rn = 1
+"""
+
+FIELD_CHANGES_SQL = f"WITH v AS ({VERSION_HISTORY_SQL})\n" + "\nUNION ALL\n".join(
+    f"""SELECT n.id, n.valid_from AS changed_at, o.valid_from AS previous_at, '{field}' AS field,
+       CAST(o.{field} AS VARCHAR) AS old_value, CAST(n.{field} AS VARCHAR) AS new_value
+FROM v AS o JOIN v AS n ON n.id = o.id AND n.valid_from = o.valid_to WHERE o.{field} IS DISTINCT FROM n.{field}"""
+    for field in AUDITED_FIELDS)

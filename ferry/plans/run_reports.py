@@ -9,6 +9,8 @@ from ferry.operators import runs as R
 from ferry.plans.tables import AGE_AS_OF, read_table
 from ferry.session import fresh_dir
 from ferry.sources.control import ControlTables
+from ferry.sources.run_history import RunHistory
+from ferry.sources.store import VersionedTable
 
 
 def _runs(spark, tables_dir):
@@ -151,6 +153,27 @@ SELECT run_id, table_name, status, rows_synced, duration_ms, error_message, star
 FROM y WHERE oks = 0 OR rn <= 10
 """
 
+
+def keep_run_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """The stored run history after the outcomes of all finished cycles were recorded in it.
+
+    Each success trims its job to the newest ten runs. A rerun over the same ``history_dir`` changes nothing.
+    """
+    history = RunHistory(VersionedTable(spark, history_dir or fresh_dir(spark, "run-history"), new=history_dir is None))
+    history.record(R.run_log(_transitions(spark, tables_dir)))
+    return history.read()
+
+
+KEEP_RUN_HISTORY_SQL = f"""WITH r AS ({RUN_LOG_SQL}),
+x AS (SELECT *, sum(CASE WHEN status = 'success' THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY table_name ORDER BY completed_at DESC, run_id DESC ROWS UNBOUNDED PRECEDING) AS oks
+      FROM r),
+y AS (SELECT *, row_number() OVER (PARTITION BY table_name, oks > 0 ORDER BY completed_at DESC, run_id DESC) AS rn
+      FROM x)
+SELECT run_id, table_name, status, rows_synced, duration_ms, error_message, started_at, completed_at
+FROM y WHERE oks = 0 OR rn <= 10
+"""
+
 _SETTINGS_SQL = """coalesce(j.poll_interval, 30) AS base, coalesce(j.no_data_threshold, 2) AS thr,
        coalesce(j.backoff_multiplier, 2) AS mult, coalesce(j.max_poll_interval, 600) AS cap"""
 _INTERVAL_SQL = "CAST(CASE WHEN streak < thr THEN base ELSE least(base * pow(mult, streak - thr), cap) END AS BIGINT)"
