@@ -1,129 +1,83 @@
 """Per-job status kept live from a stream of status transitions.
 
-Transitions are grouped by job and folded into keyed state with
-``applyInPandasWithState``. Each group's new marks are combined with the
-stored state in one vectorized step (the same rules as
-:func:`ferry.operators.runs.status_rollup`), so an error streak continues
-across micro-batches and restarts. Marks with a ``seq`` already folded are
-skipped, which makes repeated rows and replays harmless. Transitions of one
-job must arrive in ``seq`` order across batches.
+Each micro-batch is reduced to one row per job by aggregates that Spark combines before the shuffle, however many
+marks one job has in it, and that row is joined with the job's stored status. The rules are those of
+:func:`ferry.operators.runs.status_rollup`; an error streak continues across micro-batches and restarts. Marks
+with a ``seq`` already counted are skipped, which makes repeated rows harmless, and a replayed batch is
+skipped as a whole. Transitions of one job must arrive in ``seq`` order across batches.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ferry.operators.runs import STATUS_SCHEMA
-
-STATE_SCHEMA = (
-    "started boolean, status string, last_sync_at timestamp_ntz, last_sync_duration_ms bigint, "
-    "last_sync_rows bigint, last_error string, last_error_at timestamp_ntz, consecutive_errors bigint, "
-    "total_rows_synced bigint, last_seq bigint"
-)
-
-_STATUS_OF = {"running": "running", "success": "idle", "error": "error", "idle": "idle"}
-
-# The state function runs in Python workers; ship this module's code with the
-# job so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def _int(v):
-    """A count or duration as a Python int (pandas holds integer columns with NULLs as floats)."""
-    v = _none(v)
-    return None if v is None else int(v)
-
-
-def fold_status(state: dict | None, marks: pd.DataFrame) -> dict | None:
-    """Apply a job's new marks (sorted by ``seq``) to its state; ``None`` until it first runs."""
-    if state is not None and state.get("last_seq") is not None:
-        marks = marks[marks["seq"] > state["last_seq"]]
-    if marks.empty:
-        return state
-    last_seq = int(marks["seq"].iloc[-1])
-    if state is None or not state.get("started"):
-        running = marks.index[marks["kind"] == "running"]
-        if len(running) == 0:
-            return {"started": False, "last_seq": last_seq}
-        first = marks.loc[running[0]]
-        marks = marks.loc[running[0]:]
-        state = {"started": True, "status": "running", "last_sync_at": first["event_at"],
-                 "last_sync_duration_ms": None, "last_sync_rows": None, "last_error": None,
-                 "last_error_at": None, "consecutive_errors": 0, "total_rows_synced": 0}
-    state = dict(state)
-    state["status"] = _STATUS_OF.get(marks["kind"].iloc[-1], state["status"])
-    ok = marks[marks["kind"] == "success"]
-    err = marks[marks["kind"] == "error"]
-    if not ok.empty:
-        last_ok = ok.iloc[-1]
-        state["last_sync_at"] = last_ok["event_at"]
-        state["last_sync_rows"] = _int(last_ok["n_rows"])
-        state["last_sync_duration_ms"] = _int(last_ok["duration_ms"])
-        state["total_rows_synced"] = int(state["total_rows_synced"] or 0) + int(ok["n_rows"].fillna(0).sum())
-        state["consecutive_errors"] = int((err["seq"] > last_ok["seq"]).sum())
-        state["last_error"] = None
-    else:
-        state["consecutive_errors"] = int(state["consecutive_errors"] or 0) + len(err)
-    if not err.empty:
-        last_err = err.iloc[-1]
-        state["last_error_at"] = last_err["event_at"]
-        if ok.empty or last_err["seq"] > ok.iloc[-1]["seq"]:
-            state["last_error"] = _none(last_err["error"])
-    state["last_seq"] = last_seq
-    return state
-
-
-_STATE_FIELDS = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
-_STATUS_FIELDS = [f.split()[0] for f in STATUS_SCHEMA.split(", ")]
-
-
-def _update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (table_name,) = key
-    current = dict(zip(_STATE_FIELDS, state.get)) if state.exists else None
-    marks = pd.concat(list(pdfs), ignore_index=True)
-    marks = marks.drop_duplicates(subset=["seq"]).sort_values("seq").reset_index(drop=True)
-    new = fold_status(current, marks)
-    if new is None or new == current:
-        return
-    state.update(tuple(new.get(f) for f in _STATE_FIELDS))
-    if new.get("started"):
-        row = {f: [new.get(f)] for f in _STATUS_FIELDS if f != "table_name"}
-        yield pd.DataFrame({"table_name": [table_name], **row})[_STATUS_FIELDS]
-
-
-def status_updates(transitions: DataFrame) -> DataFrame:
-    """A streaming DataFrame of changed per-job status rows (output mode ``update``)."""
-    return transitions.groupBy("table_name").applyInPandasWithState(
-        _update, STATUS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-class StatusSink:
-    """Writes each batch's changed status rows into a versioned table keyed by job, once per batch id."""
-
-    def __init__(self, table, name: str = "status"):
-        self.table, self.name = table, name
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ferry.operators.runs import STATUS_SCHEMA, distinct_transitions
+from ferry.sources.store import VersionedTable
+
+STATUS_COLUMNS = [c.split()[0] for c in STATUS_SCHEMA.split(", ")]
+#: A job that has not run yet is stored too, without a status, so that its marks are not counted later.
+STATE_SCHEMA = STATUS_SCHEMA + ", last_seq bigint"
+JOB = "status"
+
+
+def next_status(stored: DataFrame, transitions: DataFrame) -> DataFrame:
+    """The status of every job in ``transitions`` after them; ``stored`` has what earlier calls returned."""
+    before = stored.select("table_name", F.struct(*[c for c in stored.columns if c != "table_name"]).alias("old"))
+    new = distinct_transitions(transitions).join(before, "table_name", "left").where(
+        F.col("old").isNull() | (F.col("seq") > F.col("old.last_seq")))
+    kind, seq, running = F.col("kind"), F.col("seq"), F.col("old.status").isNotNull()
+    marks = new.groupBy("table_name").agg(
+        F.min(F.when(kind == "running", seq)).alias("first_run"), F.max(F.when(kind == "success", seq)).alias("last_ok"))
+    # Marks before a job's first run count for nothing but the position.
+    live = new.join(marks, "table_name").withColumn("live", running | (seq >= F.col("first_run")))
+    is_ok, is_error = F.col("live") & (kind == "success"), F.col("live") & (kind == "error")
+    found = live.groupBy("table_name").agg(
+        F.any_value("old").alias("old"), F.max("seq").alias("last_seq"),
+        F.max_by("kind", F.when(F.col("live"), seq)).alias("kind"),
+        F.min_by("event_at", F.when(F.col("live"), seq)).alias("started_at"),
+        F.max_by(F.struct("seq", "event_at", "n_rows", "duration_ms"), F.when(is_ok, seq)).alias("ok"),
+        F.max_by(F.struct("seq", "event_at", "error"), F.when(is_error, seq)).alias("failed"),
+        F.sum(F.when(is_ok, F.col("n_rows"))).alias("n_rows"),
+        F.count_if(is_error & (seq > F.coalesce("last_ok", F.lit(-1)))).alias("streak"))
+    return found.selectExpr(
+        "table_name",
+        "CASE kind WHEN 'running' THEN 'running' WHEN 'error' THEN 'error' WHEN 'success' THEN 'idle' WHEN 'idle' THEN 'idle' END status",
+        "coalesce(ok.event_at, old.last_sync_at, started_at) last_sync_at",
+        "IF(ok IS NULL, old.last_sync_duration_ms, ok.duration_ms) last_sync_duration_ms",
+        "IF(ok IS NULL, old.last_sync_rows, ok.n_rows) last_sync_rows",
+        "CASE WHEN failed.seq > coalesce(ok.seq, -1) THEN failed.error WHEN ok IS NULL THEN old.last_error END last_error",
+        "coalesce(failed.event_at, old.last_error_at) last_error_at",
+        "IF(ok IS NULL, coalesce(old.consecutive_errors, 0), 0) + streak consecutive_errors",
+        "coalesce(old.total_rows_synced, 0) + coalesce(n_rows, 0) total_rows_synced",
+        "last_seq")
+
+
+class StatusKeeper:
+    """The per-batch work: merges each batch's statuses into a table keyed by job, once per batch id."""
+
+    def __init__(self, table: VersionedTable):
+        self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from ferry.operators import merge
-
-        done = self.table.last_batch_id(self.name)
+        done = self.table.last_batch_id(JOB)
         if done is not None and batch_id <= done:
             return
-        self.table.merge(batch, "table_name", combine=lambda old, d: merge.upsert(old, d, "table_name"),
-                         job=self.name, batch_id=batch_id, schema_if_new=batch.schema)
+        new = next_status(self.stored(batch.sparkSession), batch).checkpoint()
+        self.table.merge(new, "table_name", job=JOB, batch_id=batch_id)
+
+    def stored(self, spark) -> DataFrame:
+        return self.table.read() if self.table.exists() else spark.createDataFrame([], STATE_SCHEMA)
+
+
+def live_status(table: VersionedTable) -> DataFrame:
+    """The current status of every job that has run."""
+    return table.read().where("status IS NOT NULL").select(*STATUS_COLUMNS)
 
 
-def start_status_stream(transitions: DataFrame, table, checkpoint: str, trigger: dict | None = None):
+def start_status_stream(transitions: DataFrame, table: VersionedTable, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
     """Start the live-status stream writing into ``table``."""
-    return (status_updates(transitions).writeStream.outputMode("update").foreachBatch(StatusSink(table))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+    return (transitions.writeStream.foreachBatch(StatusKeeper(table)).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

@@ -113,42 +113,31 @@ def test_error_pattern_masks_digits_and_keeps_the_first_line(spark):
     assert got == ["Timeout after #s on host db-#", "Deadlock found: txn #", None]
 
 
-def test_status_fold_over_any_batches_equals_the_rollup(spark):
-    import pandas as pd
-
+def test_status_over_any_batches_equals_the_rollup(spark):
+    """Batches of any size, repeated marks among them; each job's status after the last one is that of the rollup."""
     from ferry.operators.runs import TRANSITION_SCHEMA, status_rollup
-    from ferry.streaming.status import fold_status
+    from ferry.streaming.status import STATE_SCHEMA, STATUS_COLUMNS, next_status
 
     rnd = random.Random(11)
-    kinds = ["idle", "running", "success", "error", "running", "success", "running"]
+    kinds = ["idle", "running", "success", "error", "running", "success", "running", "error"]
     rows = []
-    for job in ("a", "b", "c"):
+    for job in ("a", "b", "c", "d", "e", "never"):
         for seq in range(1, 25):
-            kind = rnd.choice(kinds)
+            kind = rnd.choice(kinds) if job != "never" else "error"
             ok = kind == "success"
-            rows.append({"table_name": job, "seq": seq, "kind": kind,
-                         "event_at": T0 + dt.timedelta(minutes=seq),
-                         "n_rows": rnd.randint(0, 50) if ok else None,
-                         "duration_ms": rnd.randint(1, 999) if ok else None,
-                         "error": f"failure {seq}" if kind == "error" else None})
-    cols = [c.split()[0] for c in TRANSITION_SCHEMA.split(", ")]
-    want = {r["table_name"]: r.asDict() for r in status_rollup(
-        spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], TRANSITION_SCHEMA)).collect()}
-    for job in ("a", "b", "c"):
-        marks = pd.DataFrame([r for r in rows if r["table_name"] == job])
-        state, start = None, 0
-        while start < len(marks):
-            stop = start + rnd.randint(1, 6)
-            state = fold_status(state, marks.iloc[start:stop].reset_index(drop=True))
-            start = stop
-        if job not in want:
-            assert state is None or not state.get("started")
-            continue
-        for field in ("status", "last_sync_duration_ms", "last_sync_rows", "last_error",
-                      "consecutive_errors", "total_rows_synced"):
-            assert state[field] == want[job][field], (job, field)
-        # The state is stored in bigint fields, so counts must be ints, not pandas floats.
-        assert all(state[f] is None or type(state[f]) is int for f in ("last_sync_duration_ms", "last_sync_rows"))
+            rows.append((job, seq, kind, rnd.choice([None, rnd.randint(0, 50)]) if ok else None, rnd.randint(1, 999) if ok else None,
+                         f"failure {seq}" if kind == "error" else None, T0 + dt.timedelta(minutes=seq)))
+    want = {r["table_name"]: r for r in status_rollup(spark.createDataFrame(rows, TRANSITION_SCHEMA)).collect()}
+    stored, start = {}, 0
+    while start < 24:
+        stop = start + rnd.randint(1, 8)
+        batch = [r for r in rows if max(0, start - 2) < r[1] <= stop]  # the last marks come again
+        state = spark.createDataFrame(list(stored.values()), STATE_SCHEMA)
+        stored |= {r["table_name"]: r for r in next_status(state, spark.createDataFrame(batch + batch[:5], TRANSITION_SCHEMA)).collect()}
+        start = stop
+    assert {j for j, r in stored.items() if r["status"]} == set(want) and "never" not in want
+    for job, status in want.items():
+        assert {c: stored[job][c] for c in STATUS_COLUMNS} == status.asDict()
 
 
 def test_running_totals_keep_rows_of_the_null_group(spark):
