@@ -50,3 +50,14 @@ def at_or_before_cursor(df: DataFrame, wm: str, pk: str, cursor: Cursor) -> Colu
     w, k = quoted(wm), quoted(pk)
     t, key = _cursor_literals(df, wm, pk, cursor)
     return (w < t) | ((w == t) & (k <= key))
+
+
+def after_collated_cursor(df: DataFrame, wm: str, pk: str, cursor: Cursor, collation: str = "UNICODE_CI_AI") -> Column:
+    """Rows after ``cursor`` where keys compare under ``collation``, and by their bytes if equal there.
+
+    A collated comparison is not pushed to the source, so ``wm >= t`` stands before it for the scan to use.
+    """
+    w, k = quoted(wm), quoted(pk)
+    t, key = _cursor_literals(df, wm, pk, cursor)
+    ck, ckey = F.collate(k, collation), F.collate(key, collation)
+    return (w >= t) & ((w > t) | (ck > ckey) | ((ck == ckey) & (k > key)))

@@ -103,6 +103,18 @@ def keyset_pages(delta: DataFrame, wm: str, pk: str, batch_size: int) -> DataFra
     )
 
 
+def collated_keyset_pages(delta: DataFrame, wm: str, pk: str, batch_size: int, collation: str = "UNICODE_CI_AI") -> DataFrame:
+    """Like :func:`keyset_pages` for a source whose keys compare under ``collation``.
+
+    Keys that are equal there follow each other in the order of their bytes, so none is skipped at a page border.
+    """
+    rows = delta.select(quoted(wm).alias("end_ts"), quoted(pk).alias("end_key"))
+    ranked = global_row_number(rows, ["end_ts", F.collate("end_key", collation), "end_key"], name="rank")
+    paged = ranked.withColumn("page_no", F.floor((F.col("rank") - 1) / batch_size) + 1)
+    return (paged.groupBy("page_no").agg(F.count("*").alias("n_rows"), F.max_by(F.struct("end_ts", "end_key"), "rank").alias("last"))
+            .selectExpr("CAST(page_no AS BIGINT) page_no", "n_rows", "last.end_ts", "last.end_key"))
+
+
 def advance_cursor(batch: DataFrame, wm: str, pk: str, previous: Cursor | None) -> DataFrame:
     """One row ``(cursor_ts, cursor_key)``: the greatest ``(wm, pk)`` pair of the batch.
 

@@ -180,3 +180,21 @@ def timestamp_tie_groups(source: DataFrame, wm: str, page: int = 500) -> DataFra
         .where(F.col("n_rows") >= 2)
         .withColumn(f"pages_{page}", F.ceil(F.col("n_rows") / F.lit(page)).cast("bigint"))
     )
+
+
+def progress(rows: DataFrame, nested: Sequence[str], levels: Sequence[str], verified: Column) -> DataFrame:
+    """Entries, verified ones, and their distinct voters and verifiers at each level of nested groups.
+
+    ``levels`` names the groupings by none, one, two, ... of the ``nested`` columns; unused columns are null. Each distinct
+    count is an aggregate of its own keys, so no task holds all voters of a large group.
+    """
+    done = F.coalesce(verified, F.lit(False))
+    marked = rows.select(*nested, done.alias("done"), F.when(done, F.col("voter_id")).alias("voter"),
+                         F.when(done, F.col("sir_verified_by")).alias("verifier"), F.when(done, F.col("updated_at")).alias("at"))
+    sets = [[F.col(c) for c in nested[:n]] for n in range(len(levels))]
+    # The grouping id has a 1 for each unused column, so it tells a level from a group of null ids.
+    level = F.element_at(F.array(*map(F.lit, levels)), F.lit(len(levels)) - F.bit_count(F.col("unused")).cast("int"))
+    counted = marked.groupingSets(sets, *nested).agg(
+        F.grouping_id().alias("unused"), F.count("*").alias("n_entries"), F.count_if("done").alias("n_verified"),
+        F.count_distinct("voter").alias("n_voters"), F.count_distinct("verifier").alias("n_verifiers"), F.max("at").alias("last_verified_at"))
+    return counted.select(level.alias("level"), *nested, "n_entries", "n_verified", "n_voters", "n_verifiers", "last_verified_at")

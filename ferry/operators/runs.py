@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ferry.functions.backoff import backoff_interval
 from ferry.functions.text import error_pattern
+from ferry.operators.history import with_end
 from ferry.operators.scan import running_totals
 from ferry.spec import (DEFAULT_BACKOFF_MULTIPLIER, DEFAULT_MAX_POLL_INTERVAL,
                         DEFAULT_NO_DATA_THRESHOLD, DEFAULT_POLL_INTERVAL)
@@ -324,6 +325,27 @@ def error_streaks(runs: DataFrame) -> DataFrame:
     )
 
 
+def source_outages(runs: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per source, the spans of time in which the same number of its jobs (at least one) was failing.
+
+    A job is down from the first error after a success until the next success. Where several jobs of a source
+    are down at once, the source itself is the likely cause.
+    """
+    known = distinct_runs(runs).join(jobs.select("table_name", "source_name"), "table_name")
+    counted = running_totals(known.select("table_name", "source_name", "status", *RUN_ORDER), ["table_name"], RUN_ORDER,
+                             sums={"successes": F.when(_is_success(), 1).otherwise(0)})
+    down = counted.where(_is_error()).groupBy("source_name", "table_name", "successes").agg(F.min("completed_at").alias("down_at"))
+    back = counted.where(_is_success()).select("table_name", (F.col("successes") - 1).alias("successes"), F.col("completed_at").alias("up_at"))
+    edges = down.join(back, ["table_name", "successes"], "left").select("source_name", F.inline(F.array(
+        F.struct(F.col("down_at").alias("started"), F.lit(1).alias("change")),
+        F.struct(F.col("up_at").alias("started"), F.lit(-1).alias("change"))))).where("started IS NOT NULL")
+    changes = edges.groupBy("source_name", "started").agg(F.sum("change").alias("change")).where("change <> 0")
+    levels = running_totals(changes, ["source_name"], ["started"], sums={"down_jobs": F.col("change")})
+    totals = known.groupBy("source_name").agg(F.count_distinct("table_name").alias("total_jobs"))
+    return (with_end(levels, "source_name", "started", "ended").where("down_jobs > 0").join(totals, "source_name")
+            .select("source_name", "started", "ended", "down_jobs", "total_jobs"))
+
+
 def error_rate_by_job(runs: DataFrame) -> DataFrame:
     """Runs, failures and the failure share per job."""
     return distinct_runs(runs).groupBy("table_name").agg(

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.functions.keyset import quoted
-from ferry.operators import extract, specs
+from ferry.functions.keyset import after_collated_cursor, quoted
+from ferry.operators import extract, quality, specs
 from ferry.plans.tables import REPORT_CURSOR, VOTER_FILTERS, VOTER_KEY, VOTER_WM, read_table
 from ferry.session import fresh_dir
 from ferry.spec import Cursor
@@ -222,3 +222,39 @@ SELECT j.table_name, m.source_max_ts, j.last_synced_at AS cursor_ts,
 FROM sync_jobs j JOIN m ON j.source_table = m.source_table
 WHERE j.enabled
 """
+
+
+def collated_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The voter job's backlog in pages, with keys in the order of a source that ignores case and accents."""
+    voters = read_table(spark, tables_dir, "booth_voter")
+    pending = extract.apply_filters(voters.where(after_collated_cursor(voters, VOTER_WM, VOTER_KEY, REPORT_CURSOR)), VOTER_FILTERS)
+    return extract.collated_keyset_pages(pending, VOTER_WM, VOTER_KEY, 500)
+
+
+# The keys hold letters, digits and blanks, whose collated order is that of their bytes in lower case without accents.
+COLLATED_PAGES_SQL = """
+WITH k AS (SELECT updated_at, id, lower(strip_accents(id)) AS ck FROM booth_voter WHERE sir_verified = 1),
+d AS (SELECT *, row_number() OVER (ORDER BY updated_at, ck, id) AS rn FROM k
+      WHERE updated_at > TIMESTAMP '2026-08-14 03:30:00' OR updated_at = TIMESTAMP '2026-08-14 03:30:00'
+        AND (ck > '01kp0000000000000000000000' OR ck = '01kp0000000000000000000000' AND id > '01KP0000000000000000000000'))
+SELECT CAST((rn - 1) // 500 + 1 AS BIGINT) AS page_no, CAST(count(*) AS BIGINT) AS n_rows,
+       arg_max(updated_at, rn) AS end_ts, arg_max(id, rn) AS end_key
+FROM d GROUP BY 1
+"""
+
+
+def verification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far verification of the voter roll has come, per booth, assembly, parliament seat and overall."""
+    return quality.progress(read_table(spark, tables_dir, "booth_voter"), ["parliament_id", "assembly_id", "booth_id"],
+                            ["all", "parliament", "assembly", "booth"], F.col("sir_verified") == 1)
+
+
+VERIFICATION_REPORT_SQL = "\nUNION ALL\n".join(f"""SELECT '{level}' AS level, {parliament} AS parliament_id, {assembly} AS assembly_id, {booth} AS booth_id,
+       count(*) AS n_entries, count(*) FILTER (v) AS n_verified, count(DISTINCT voter_id) FILTER (v) AS n_voters,
+       count(DISTINCT sir_verified_by) FILTER (v) AS n_verifiers, max(updated_at) FILTER (v) AS last_verified_at
+FROM (SELECT *, coalesce(sir_verified = 1, false) AS v FROM booth_voter) {group}"""
+    for level, parliament, assembly, booth, group in (
+        ("all", "NULL::INTEGER", "NULL::INTEGER", "NULL::VARCHAR", ""),
+        ("parliament", "parliament_id", "NULL", "NULL", "GROUP BY parliament_id"),
+        ("assembly", "parliament_id", "assembly_id", "NULL", "GROUP BY parliament_id, assembly_id"),
+        ("booth", "parliament_id", "assembly_id", "booth_id", "GROUP BY parliament_id, assembly_id, booth_id")))

@@ -243,6 +243,29 @@ FROM x WHERE status = 'error' GROUP BY table_name, seg
 """
 
 
+def source_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Over time, how many jobs of each source database were failing at once."""
+    return R.source_outages(_runs(spark, tables_dir), _jobs(spark, tables_dir))
+
+
+SOURCE_OUTAGES_SQL = f"""WITH {RUNS_CTE},
+k AS (SELECT r.*, j.source_name FROM r JOIN sync_jobs j USING (table_name)),
+s AS (SELECT *, lag(status) OVER w AS previous,
+             min(CASE WHEN status = 'success' THEN (completed_at, run_id) END)
+               OVER (PARTITION BY table_name ORDER BY completed_at, run_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_ok
+      FROM k WINDOW w AS (PARTITION BY table_name ORDER BY completed_at, run_id)),
+d AS (SELECT source_name, completed_at AS a, next_ok[1] AS b FROM s WHERE status = 'error' AND previous IS DISTINCT FROM 'error'),
+t AS (SELECT source_name, a AS t FROM d UNION SELECT source_name, b FROM d WHERE b IS NOT NULL),
+n AS (SELECT t.source_name, t.t, count(d.a) AS n FROM t LEFT JOIN d ON d.source_name = t.source_name AND d.a <= t.t AND (d.b IS NULL OR d.b > t.t)
+      GROUP BY ALL),
+c AS (SELECT * FROM (SELECT *, lag(n, 1, 0) OVER (PARTITION BY source_name ORDER BY t) AS before FROM n) WHERE n <> before),
+e AS (SELECT *, lead(t) OVER (PARTITION BY source_name ORDER BY t) AS ended FROM c)
+SELECT source_name, t AS started, ended, CAST(n AS BIGINT) AS down_jobs,
+       (SELECT count(DISTINCT table_name) FROM k WHERE k.source_name = e.source_name) AS total_jobs
+FROM e WHERE n > 0
+"""
+
+
 def error_rate_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure share per job."""
     return R.error_rate_by_job(_runs(spark, tables_dir))
