@@ -2,7 +2,8 @@
 
 A HyperLogLog sketch for each line estimates on how many sites it occurs. Sketches
 merge, so each task sends one for every line it holds, however often the line repeats.
-Lines whose estimate lies near the threshold are counted exactly.
+Lines whose estimate lies near the threshold are counted exactly. When documents look up their
+lines, a line is dealt out over several tasks, so a very common one does not fill a single task.
 
 Lines are compared without white space at their ends. A null site counts as one site,
 a null text stays null, and empty lines are never removed. Repeated rows count as the one site
@@ -21,6 +22,9 @@ SKETCH_LOG2 = 12
 #: Estimates this close to the threshold (as a share of it) are replaced by exact counts.
 MARGIN = 0.2
 
+#: A line's documents are spread over so many tasks.
+SALTS = 16
+
 LINES = "split(text, '\\n')"
 LINE_HASH = "xxhash64(trim(BOTH ' \\t\\r' FROM line))"
 
@@ -38,7 +42,7 @@ def boilerplate(docs: DataFrame, site: str = "source", least_sites: int = LEAST_
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG2))).alias("sites"))
     sure = sketched.where(F.col("sites") >= least_sites * (1 + MARGIN)).select("line")
     near = sketched.where(F.col("sites").between(least_sites * (1 - MARGIN), least_sites * (1 + MARGIN) - 1e-9))
-    exact = (lines.join(near.select("line"), "line").distinct().groupBy("line").agg(F.count("*").alias("sites"))
+    exact = (lines.distinct().join(near.select("line"), "line").groupBy("line").agg(F.count("*").alias("sites"))
              .where(F.col("sites") >= least_sites).select("line"))
     return sure.union(exact).distinct()
 
@@ -46,8 +50,10 @@ def boilerplate(docs: DataFrame, site: str = "source", least_sites: int = LEAST_
 def without_boilerplate(docs: DataFrame, site: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
     """``doc_id``, the ``text`` without boilerplate lines, ``n_lines`` before and ``n_removed``."""
     own = docs.select("doc_id", "text")
-    found = (own.select("doc_id", F.expr(f"explode({LINES}) line")).select("doc_id", F.expr(LINE_HASH).alias("line"))
-             .join(boilerplate(docs, site, least_sites), "line")
+    shared = boilerplate(docs, site, least_sites).select("line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    found = (own.select("doc_id", F.expr(f"explode({LINES}) line"))
+             .select("doc_id", F.expr(LINE_HASH).alias("line"), F.pmod(F.hash("doc_id"), F.lit(SALTS)).alias("salt"))
+             .join(shared, ["line", "salt"])
              .groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_set("line").alias("removed")))
     kept = f"filter({LINES}, line -> NOT array_contains(removed, {LINE_HASH}))"
     return (own.join(found, own["doc_id"].eqNullSafe(found["found_in"]), "left")
