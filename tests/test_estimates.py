@@ -37,8 +37,8 @@ def test_duration_percentiles_fall_inside_the_exact_rank_band(spark, small_dir):
     got = {r["table_name"]: r for r in rr.duration_percentiles_approx(spark, small_dir).collect()}
     con = _duck(small_dir)
     rows = con.execute("""
-        SELECT table_name, count(*), quantile_disc(duration_ms, 0.45), quantile_disc(duration_ms, 0.55),
-               quantile_disc(duration_ms, 0.90), quantile_disc(duration_ms, 1.0)
+        SELECT table_name, count(*), quantile_disc(duration_ms, 0.49), quantile_disc(duration_ms, 0.51),
+               quantile_disc(duration_ms, 0.94), quantile_disc(duration_ms, 0.96)
         FROM (SELECT DISTINCT ON (run_id) * FROM sync_runs) WHERE status = 'success' AND rows_synced > 0
         GROUP BY 1""").fetchall()
     assert set(got) == {r[0] for r in rows}
