@@ -177,7 +177,9 @@ def collated_upsert(dest: DataFrame, delta: DataFrame, key: str, order: Sequence
         *[F.when(F.col("_ferry_first").isNotNull(), F.col("_ferry_v")[c]).otherwise(quoted(c)).alias(c)
           for c in others],
     )
-    added = winners.join(stored.select("_ferry_ck"), on="_ferry_ck", how="left_anti").select(
+    # The keys found in both are at most as many as the delta's, so the destination is never the side that is held.
+    matched = stored.select("_ferry_ck").join(winners.select("_ferry_ck"), on="_ferry_ck", how="left_semi").distinct()
+    added = winners.join(matched, on="_ferry_ck", how="left_anti").select(
         F.col("_ferry_first").alias(key), *[F.col("_ferry_v")[c].alias(c) for c in others]
     )
     schema = dest.schema

@@ -9,9 +9,10 @@ into contiguous ranges of its order instead:
    ("chunk") id, so chunks of a group ascend with the order.
 2. A window partitioned by ``(group, chunk)`` gives running values inside
    each chunk; each such window partition is one bounded range.
-3. Per-chunk totals (one row per chunk, so a small table) are combined with a
-   window over the chunks of each group into the offset each chunk starts from.
-4. Joining the offsets back gives the running value of every row.
+3. Only the first and the last group of a chunk can go on in another one. Their totals, at most
+   two rows per chunk, are combined with a window over the chunks of each group into the offset
+   each chunk starts from.
+4. Joining these few offsets back (by broadcast) gives the running value of every row.
 
 Range bounds are sampled, so the tagged rows are checkpointed to the
 session's checkpoint folder before both branches read them; the chunk ids
@@ -76,7 +77,14 @@ def running_totals(
          **{f"_ferry_im_{k}": F.max(f"_ferry_m_{k}").over(before_row) for k in maxes}}
     )
 
-    chunk_totals = tagged.groupBy(*groups, _CHUNK).agg(
+    crossing = tagged
+    if groups:
+        group = F.struct(*groups)
+        ends = tagged.groupBy(_CHUNK).agg(F.array(F.min(group), F.max(group)).alias("ends")).select(F.inline("ends")).distinct()
+        ends = ends.toDF(*[f"_ferry_end_{i}" for i in range(len(groups))])
+        crossing = tagged.join(F.broadcast(ends), [tagged[c].eqNullSafe(ends[f"_ferry_end_{i}"]) for i, c in enumerate(groups)],
+                               "left_semi")
+    chunk_totals = crossing.groupBy(*groups, _CHUNK).agg(
         *[F.sum(f"_ferry_s_{k}").alias(f"_ferry_ts_{k}") for k in sums],
         *[F.max(f"_ferry_m_{k}").alias(f"_ferry_tm_{k}") for k in maxes],
         F.count(F.lit(1)).alias("_ferry_rows"),
@@ -96,9 +104,9 @@ def running_totals(
     keys = [*groups, _CHUNK]
     renamed = offsets.withColumnsRenamed({c: f"_ferry_key_{i}" for i, c in enumerate(keys)})
     same = [inner[c].eqNullSafe(renamed[f"_ferry_key_{i}"]) for i, c in enumerate(keys)]
-    joined = inner.join(renamed, on=same, how="inner")
+    joined = inner.join(F.broadcast(renamed), on=same, how="left")
     out = joined.withColumns(
-        {**{k: F.col(f"_ferry_os_{k}") + F.col(f"_ferry_is_{k}") for k in sums},
+        {**{k: F.coalesce(F.col(f"_ferry_os_{k}"), F.lit(0)) + F.col(f"_ferry_is_{k}") for k in sums},
          **{k: F.greatest(F.col(f"_ferry_om_{k}"), F.col(f"_ferry_im_{k}")) for k in maxes}}
     )
     helper = [c for c in out.columns if c.startswith("_ferry_")]
