@@ -196,5 +196,6 @@ def progress(rows: DataFrame, nested: Sequence[str], levels: Sequence[str], veri
     level = F.element_at(F.array(*map(F.lit, levels)), F.lit(len(levels)) - F.bit_count(F.col("unused")).cast("int"))
     counted = marked.groupingSets(sets, *nested).agg(
         F.grouping_id().alias("unused"), F.count("*").alias("n_entries"), F.count_if("done").alias("n_verified"),
-        F.count_distinct("voter").alias("n_voters"), F.count_distinct("verifier").alias("n_verifiers"), F.max("at").alias("last_verified_at"))
+        F.count_distinct("voter").alias("n_voters"), F.count_distinct("verifier").alias("n_verifiers"),
+        F.max("at").alias("last_verified_at"))
     return counted.select(level.alias("level"), *nested, "n_entries", "n_verified", "n_voters", "n_verifiers", "last_verified_at")

@@ -335,7 +335,8 @@ def source_outages(runs: DataFrame, jobs: DataFrame) -> DataFrame:
     counted = running_totals(known.select("table_name", "source_name", "status", *RUN_ORDER), ["table_name"], RUN_ORDER,
                              sums={"successes": F.when(_is_success(), 1).otherwise(0)})
     down = counted.where(_is_error()).groupBy("source_name", "table_name", "successes").agg(F.min("completed_at").alias("down_at"))
-    back = counted.where(_is_success()).select("table_name", (F.col("successes") - 1).alias("successes"), F.col("completed_at").alias("up_at"))
+    back = counted.where(_is_success()).select("table_name", (F.col("successes") - 1).alias("successes"),
+                                               F.col("completed_at").alias("up_at"))
     edges = down.join(back, ["table_name", "successes"], "left").select("source_name", F.inline(F.array(
         F.struct(F.col("down_at").alias("started"), F.lit(1).alias("change")),
         F.struct(F.col("up_at").alias("started"), F.lit(-1).alias("change"))))).where("started IS NOT NULL")

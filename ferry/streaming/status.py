@@ -43,7 +43,7 @@ def next_status(stored: DataFrame, transitions: DataFrame) -> DataFrame:
         F.count_if(is_error & (seq > F.coalesce("last_ok", F.lit(-1)))).alias("streak"))
     return found.selectExpr(
         "table_name",
-        "CASE kind WHEN 'running' THEN 'running' WHEN 'error' THEN 'error' WHEN 'success' THEN 'idle' WHEN 'idle' THEN 'idle' END status",
+        "IF(kind IN ('success', 'idle'), 'idle', kind) status",
         "coalesce(ok.event_at, old.last_sync_at, started_at) last_sync_at",
         "IF(ok IS NULL, old.last_sync_duration_ms, ok.duration_ms) last_sync_duration_ms",
         "IF(ok IS NULL, old.last_sync_rows, ok.n_rows) last_sync_rows",
