@@ -68,6 +68,7 @@ class Codec:
         self.spelled = [b""] * (max(vocabulary.values(), default=-1) + 1)
         for token, number in vocabulary.items():
             self.spelled[number] = bytes(byte_of[c] for c in token)
+        self.lengths = np.array([len(token) for token in self.spelled], np.int32)
         self.known: dict[str, bytes] = {}
 
     def _chunks(self, texts: list[str]) -> tuple[list[list[str]], dict[str, bytes]]:
@@ -91,9 +92,19 @@ class Codec:
             return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
         return [b"".join([self.known[c] if c in self.known else long[c] for c in own]) for own in chunks]
 
-    def offsets(self, text: str) -> list[tuple[int, int]]:
-        """For each token the characters it covers, end exclusive; tokens of one character share it."""
-        return self.tokenizer.encode(text, add_special_tokens=False).offsets
+    def offsets(self, text: str, ids: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end (exclusive) of the characters that each of a text's ids covers; ids of one character share it.
+
+        The bytes of all tokens make up the text, so their lengths tell where each one lies.
+        """
+        lengths = self.lengths[np.frombuffer(ids, "<u4")]
+        ends = np.cumsum(lengths, dtype=np.int32)
+        starts = ends - lengths
+        if text.isascii():
+            return starts, ends
+        first_bytes = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80
+        character = np.cumsum(first_bytes, dtype=np.int32)
+        return character[starts] - 1, character[ends - 1]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that ids (little-endian unsigned 32-bit integers) stand for."""
@@ -113,12 +124,11 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
         own = codec(shared.value)
         for batch in portions(batches):
             texts = strings(batch["text"])
-            ids = [np.frombuffer(i, "<u4").astype("i4") for i in own.encode(texts)]
-            spans = [own.offsets(t) for t in texts]
+            ids = own.encode(texts)
+            spans = list(map(own.offsets, texts, ids))
+            lists = ([np.frombuffer(i, "<i4") for i in ids], [a for a, _ in spans], [b for _, b in spans])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(ids, pa.list_(pa.int32())),
-                 pa.array([[a for a, _ in s] for s in spans], pa.list_(pa.int32())),
-                 pa.array([[b for _, b in s] for s in spans], pa.list_(pa.int32()))],
+                [batch["doc_id"], *[pa.array(values, pa.list_(pa.int32())) for values in lists]],
                 ["doc_id", "ids", "starts", "ends"])
 
     return docs.selectExpr("CAST(doc_id AS BIGINT) doc_id", "text").mapInArrow(
@@ -140,22 +150,25 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per document the number of its tokens and digests of its ids and of the bytes decoded from them.
+    """Per document the number of its tokens and digests of its ids, of the bytes decoded from them and of their offsets.
 
-    Encoding and decoding share a task, so the ids of a large corpus are never stored
-    or moved only to compare digests.
+    The offsets are digested as 32-bit integers, all starts before all ends. Encoding and decoding share a
+    task, so the ids of a large corpus are never stored or moved only to compare digests.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_definition(docs.sparkSession, ranks_path))
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
         for batch in portions(batches):
-            ids = own.encode(strings(batch["text"]))
+            texts = strings(batch["text"])
+            ids = own.encode(texts)
+            spans = (np.concatenate(own.offsets(t, i)).astype("<i4") for t, i in zip(texts, ids))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(i) // 4 for i in ids], pa.int64()),
                  pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()),
-                 pa.array([hashlib.sha256(own.decode(i)).hexdigest() for i in ids], pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                 pa.array([hashlib.sha256(own.decode(i)).hexdigest() for i in ids], pa.string()),
+                 pa.array([hashlib.sha256(s).hexdigest() for s in spans], pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "offsets_sha256"])
 
     return docs.selectExpr("CAST(doc_id AS BIGINT) doc_id", "text").mapInArrow(
-        digests, "doc_id BIGINT, n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING")
+        digests, "doc_id BIGINT, n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING, offsets_sha256 STRING")
