@@ -7,10 +7,11 @@ bits, and a document belongs with all that a chain of links reaches.
 Distances between 64-bit fingerprints bunch around 32, which leaves a tree little to
 prune. So the bits are cut into sections: two fingerprints within ``max_bits`` bits lie
 within ``max_bits // sections`` bits in at least one of them. Each section has a tree
-of vantage points, built from a bounded sample; its leaves are the shards. A fingerprint
+of vantage points, built from one fingerprint in ``SHARD_ROWS / LEAF_SAMPLE`` or more; its
+leaves are the shards. More fingerprints make more shards, not larger ones. A fingerprint
 lives in one shard and is also sent to every shard that the triangle bound cannot
-exclude. Within a shard all pairs are compared over the full 64 bits, and only a
-spanning forest of the links leaves it, never all pairs.
+exclude. A task cuts a large shard further by a tree of its own. Within the leaves all pairs are
+compared over the full 64 bits, and only a spanning forest of the links leaves them, never all pairs.
 
 A text without words has fingerprint zero, which links like any other. Rows without a
 ``doc_id`` take part but never name a component. Repeated rows share a component, and so do
@@ -35,7 +36,9 @@ MAX_BITS = 3
 SECTIONS = 2
 SAMPLE = 40_000
 LEAF_SAMPLE = 300
-SHARD_TARGET = 4_000
+COMPARED = 8_000
+SHARD_ROWS = 1_000_000
+WORTH_SPLITTING = 0.85
 BLOCK = 1 << 22
 HASH_SEED = 42
 VOTE_ROWS = 1 << 16
@@ -72,7 +75,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 class VantageTree:
     """A tree of vantage points over one section of the bits.
 
-    Fingerprints within ``bound`` of a node's vantage point go left, others right.
+    Fingerprints within ``bound`` of a node's vantage point go left, others right. The sample is
+    split with those sent across, so bounds even out what the leaves hold and not only what lives there.
     """
 
     def __init__(self, sample: np.ndarray, mask: int, radius: int, leaf_size: int):
@@ -81,35 +85,44 @@ class VantageTree:
         self.bounds: list[int] = []
         self.children: list[list[int]] = []
         self.leaves = 0
-        self.root = self._grow(sample & self.mask, leaf_size, np.random.default_rng(0))
+        self.root = self._grow(sample & self.mask, np.ones(len(sample), bool), leaf_size, np.random.default_rng(0))
 
-    def _grow(self, sample: np.ndarray, leaf_size: int, chance: np.random.Generator) -> int:
+    def _grow(self, sample: np.ndarray, lives: np.ndarray, leaf_size: int, chance: np.random.Generator) -> int:
         """The number of the node over a sample; leaves have negative numbers."""
-        if len(sample) > leaf_size:
+        if len(sample) > leaf_size and lives.any():
             point = sample[chance.integers(len(sample))]
-            distance = np.bitwise_count(sample ^ point)
-            bound = int(np.median(distance))
-            inside = distance <= bound
-            if inside.all():
-                inside = distance <= (bound := bound - 1)
-            border = ((distance > bound - self.radius) & inside).mean()
-            if inside.any() and border < 0.5:
+            distance = np.bitwise_count(sample ^ point).astype(np.int64)
+            bounds = np.arange(64)
+            home = np.cumsum(np.bincount(distance[lives], minlength=65))
+            sent = np.cumsum(np.bincount(distance[~lives], minlength=65))
+            left = home[bounds] + sent[bounds + np.minimum(self.radius, 64 - bounds)]
+            right = len(sample) - np.where(bounds < self.radius, 0, (home + sent)[bounds - self.radius])
+            bound = int(np.argmin(np.maximum(left, right)))
+            compared = home[bound] * left[bound] + (home[-1] - home[bound]) * right[bound]
+            if compared < WORTH_SPLITTING * home[-1] * len(sample):
                 node = len(self.points)
                 self.points.append(int(point))
                 self.bounds.append(bound)
                 self.children.append([])
-                self.children[node] = [self._grow(sample[inside], leaf_size, chance),
-                                       self._grow(sample[~inside], leaf_size, chance)]
+                self.children[node] = [self._grow(sample[side], at_home[side], leaf_size, chance)
+                                       for side, at_home in self._sides(distance, bound, lives)]
                 return node
         self.leaves += 1
         return -self.leaves
 
-    def shards(self, marks: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """``(leaf, fingerprints, whether each lives there)`` for all leaves that they go to.
+    def _sides(self, distance: np.ndarray, bound: int, lives: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Which fingerprints go left and right of a bound, each with whether they live there.
 
-        Of two near fingerprints on either side of a bound, the inner one is sent across.
+        Of two near fingerprints on either side, the inner one is sent across. One that does not live here
+        goes wherever a near one could live.
         """
-        waiting = [(self.root, marks, np.ones(len(marks), bool))]
+        inside = distance <= bound
+        return [(inside | (~lives & (distance - self.radius <= bound)), lives & inside),
+                (~inside | (distance + self.radius > bound), lives & ~inside)]
+
+    def shards(self, marks: np.ndarray, lives: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """``(leaf, fingerprints, whether each lives there)`` for all leaves that they go to."""
+        waiting = [(self.root, marks, np.ones(len(marks), bool) if lives is None else lives)]
         while waiting:
             node, here, lives = waiting.pop()
             if not len(here):
@@ -118,12 +131,8 @@ class VantageTree:
                 yield -node, here, lives
                 continue
             distance = np.bitwise_count((here & self.mask) ^ np.uint64(self.points[node])).astype(np.int64)
-            bound, (left, right) = self.bounds[node], self.children[node]
-            inside = distance <= bound
-            to_left = inside | (~lives & (distance - self.radius <= bound))
-            to_right = ~inside | (distance + self.radius > bound)
-            waiting.append((left, here[to_left], (lives & inside)[to_left]))
-            waiting.append((right, here[to_right], (lives & ~inside)[to_right]))
+            for child, (side, at_home) in zip(self.children[node], self._sides(distance, self.bounds[node], lives)):
+                waiting.append((child, here[side], at_home[side]))
 
 
 def section_masks(sections: int) -> list[int]:
@@ -164,26 +173,43 @@ def spanning_links(marks: np.ndarray, lives: np.ndarray, max_bits: int) -> tuple
     return np.concatenate([none, *ends]), np.concatenate([none, *roots])
 
 
+def shard_links(marks: np.ndarray, lives: np.ndarray, mask: int, radius: int,
+                max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links within a shard of any size, which a tree over the shard itself cuts into parts of about ``COMPARED``."""
+    if len(marks) > 2 * COMPARED:
+        drawn = np.random.default_rng(0).choice(marks, min(len(marks), SAMPLE), replace=False)
+        tree = VantageTree(drawn, mask, radius, max(1, COMPARED * len(drawn) // len(marks)))
+        if tree.leaves > 1:
+            parts = [spanning_links(here, lives_here, max_bits) for _, here, lives_here in tree.shards(marks, lives)]
+            return np.concatenate([a for a, _ in parts]), np.concatenate([b for _, b in parts])
+    return spanning_links(marks, lives, max_bits)
+
+
 def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, sections: int = SECTIONS) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints that connect all within ``max_bits`` bits."""
     count = distinct.count()
-    sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE)
-    drawn = np.array([r[0] for r in sample.collect()], np.int64).view(np.uint64)
-    leaf_size = max(LEAF_SAMPLE, SHARD_TARGET * len(drawn) // max(1, count))
-    trees = [VantageTree(drawn, mask, max_bits // sections, leaf_size) for mask in section_masks(sections)]
+    one_in = max(1, min(count // SAMPLE, SHARD_ROWS // LEAF_SAMPLE))
+    sample = distinct.select("fingerprint").where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0)
+    drawn = np.sort(sample.toArrow()["fingerprint"].to_numpy()).view(np.uint64)
+    leaf_size = max(LEAF_SAMPLE, COMPARED * len(drawn) // max(1, count))
+    radius, masks = max_bits // sections, section_masks(sections)
+    trees = distinct.sparkSession.sparkContext.broadcast(
+        [VantageTree(drawn, mask, radius, leaf_size) for mask in masks])
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = batch["fingerprint"].to_numpy().view(np.uint64)
-            for section, tree in enumerate(trees):
-                for leaf, here, lives in tree.shards(marks):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(here), leaf * len(trees) + section)), pa.array(here.view(np.int64)),
-                         pa.array(lives)], ["shard", "fingerprint", "lives"])
+            for section, tree in enumerate(trees.value):
+                leaves, here, lives = zip(*tree.shards(marks), strict=True)
+                shard = np.repeat(np.array(leaves) * sections + section, list(map(len, here)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shard), pa.array(np.concatenate(here).view(np.int64)), pa.array(np.concatenate(lives))],
+                    ["shard", "fingerprint", "lives"])
 
     def linked(shard: pa.Table) -> pa.Table:
         marks = shard["fingerprint"].to_numpy().view(np.uint64)
-        a, b = spanning_links(marks, shard["lives"].to_numpy(), max_bits)
+        mask = masks[shard["shard"][0].as_py() % sections]
+        a, b = shard_links(marks, shard["lives"].to_numpy(), mask, radius, max_bits)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return (distinct.select("fingerprint").mapInArrow(routed, "shard BIGINT, fingerprint BIGINT, lives BOOLEAN")

@@ -78,6 +78,8 @@ def test_tokens_are_those_of_the_rank_file_and_decode_to_the_text(spark, docs):
         ids = codec.encode([text])[0]
         assert np.frombuffer(ids, "<u4").tolist() == expected.encode_ordinary(text)
         assert codec.decode(ids).decode() == text
+        own = codec.tokenizer.encode(text, add_special_tokens=False).offsets
+        assert list(zip(*(side.tolist() for side in codec.offsets(text, ids)))) == own
     encoded = byte_bpe.encode(docs.where("doc_id = 1"), path)
     row, text = encoded.first(), ROWS[0][1]
     assert len(row.ids) == len(row.starts) and row.starts[0] == 0 and row.ends[-1] == len(text)
@@ -294,6 +296,36 @@ def test_links_in_crowded_shards_and_across_their_borders(spark):
         assert any(home[y] in own[x] or home[x] in own[y] for own, home in zip(shards, homes))
 
 
+def test_shards_do_not_grow_with_the_number_of_fingerprints():
+    chance = np.random.default_rng(3)
+    for count in (30_000, 300_000):
+        marks = chance.integers(0, 1 << 64, count, dtype=np.uint64)
+        tree = simhash.VantageTree(marks[::10], simhash.section_masks(2)[0], 1, 300)
+        assert max(len(here) for _, here, _ in tree.shards(marks)) < 3 * 10 * 300
+
+
+def test_a_large_shard_is_cut_without_losing_links(monkeypatch):
+    monkeypatch.setattr(simhash, "COMPARED", 100)
+    chance = np.random.default_rng(4)
+    marks = chance.integers(0, 1 << 64, 2_000, dtype=np.uint64)
+    for _ in range(3):
+        marks = np.unique(np.concatenate([marks, marks[:700] ^ (np.uint64(1) << chance.integers(0, 64, 700).astype(np.uint64))]))
+    links = [simhash.shard_links(marks, np.ones(len(marks), bool), mask, 1, 3) for mask in simhash.section_masks(2)]
+    a, b = (np.searchsorted(marks, np.concatenate(side)) for side in zip(*links))
+    assert (np.bitwise_count(marks[:, None] ^ marks[None, :]) <= 3).sum() > 2 * len(marks)
+
+    def components(a, b):
+        root = np.arange(len(marks))
+        while True:
+            before = root.copy()
+            np.minimum.at(root, a, root[b])
+            np.minimum.at(root, b, root[a])
+            if np.array_equal(before, root):
+                return root.tolist()
+
+    assert components(a, b) == components(*np.nonzero(np.bitwise_count(marks[:, None] ^ marks[None, :]) <= 3))
+
+
 def test_pipeline_keeps_the_columns_until_documents_are_packed(spark, small_dir):
     import corpus_pipeline
 
