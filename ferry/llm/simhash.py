@@ -149,11 +149,12 @@ def spanning_links(marks: np.ndarray, lives: np.ndarray, max_bits: int) -> tuple
     costs n rows, not n squared.
     """
     home = marks[lives]
-    near = np.zeros(len(marks), bool)
+    near, met = np.zeros(len(marks), bool), np.zeros(len(home), np.int64)
     for start in range(0, len(marks), step := max(1, BLOCK // max(1, len(home)))):
-        block = marks[start:start + step]
-        count = (np.bitwise_count(block[:, None] ^ home[None, :]) <= max_bits).sum(axis=1)
-        near[start:start + step] = count > lives[start:start + step]
+        hit = np.bitwise_count(marks[start:start + step, None] ^ home[None, :]) <= max_bits
+        near[start:start + step] = hit.any(axis=1)
+        met += hit.sum(axis=0)
+    near[lives] = met > 1  # each one that lives here has met itself
     rest, rest_lives = marks[near], lives[near]
     ends, roots = [], []
     while len(rest):

@@ -296,6 +296,15 @@ def test_links_in_crowded_shards_and_across_their_borders(spark):
         assert any(home[y] in own[x] or home[x] in own[y] for own, home in zip(shards, homes))
 
 
+def test_near_fingerprints_are_linked_across_a_border_of_shards():
+    pairs = np.random.default_rng(1).integers(0, 1 << 63, (2_000, 1)).astype(np.uint64) ^ np.array([0, 7 << 30], np.uint64)
+    marks, links = np.unique(pairs), set()
+    for mask in simhash.section_masks(2):
+        for _, here, lives in simhash.VantageTree(marks, mask, 1, 200).shards(marks):
+            links |= {frozenset(link) for link in zip(*(e.tolist() for e in simhash.spanning_links(here, lives, 3)))}
+    assert links >= {frozenset(pair) for pair in pairs.tolist()}
+
+
 def test_shards_do_not_grow_with_the_number_of_fingerprints():
     chance = np.random.default_rng(3)
     for count in (30_000, 300_000):
