@@ -8,6 +8,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from ferry.operators import merge
+from ferry.sources import store
 from ferry.sources.catalog import SourceCatalog, UnknownSourceError
 from ferry.sources.jdbc import JdbcSource, range_bounds, range_predicates
 from ferry.sources.store import ConcurrentWriteError, VersionedTable, take_folder
@@ -165,6 +167,32 @@ def test_keys_of_a_narrower_type_reach_their_rows(spark, tmp_path):
     assert len(found) == 21 and [found[i] for i in (3, 4, 5, 50)] == ["new", "new", "old", "new"]
 
 
+def test_a_merge_moves_the_stored_rows_once(spark, tmp_path):
+    """The join's own partitions are the buckets, so its result needs no further shuffle to be written."""
+    plans = []
+
+    def combine(old, delta):
+        plans.append(rows := merge.upsert(old, delta, "id"))
+        return rows
+
+    table = VersionedTable(spark, str(tmp_path / "once"), n_buckets=7)
+    table.create(spark.range(500).selectExpr("id", "'old' v"), "id")
+    table.merge(spark.range(450, 600).selectExpr("id", "'new' v"), "id", combine)
+    assert table.read().groupBy("v").count().orderBy("v").collect() == [("new", 150), ("old", 450)]
+    assert plans[0].where(store.bucket_of(F.col("id"), 7) != F.spark_partition_id() % 7).count() == 0
+
+
+def test_rows_placed_by_an_older_hash_are_placed_anew(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as older:
+        older.setattr(store, "PLACED_BY", None)
+        older.setattr(store, "bucket_of", lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int"))
+        VersionedTable(spark, str(tmp_path / "t")).create(spark.range(200).selectExpr("id", "'old' v"), "id")
+    for v in ("new", "newer"):
+        VersionedTable(spark, str(tmp_path / "t")).merge(spark.createDataFrame([(3, v), (900, v)], "id bigint, v string"), "id")
+    found = {r.id: r.v for r in VersionedTable(spark, str(tmp_path / "t")).read().collect()}
+    assert len(found) == 201 and found[3] == found[900] == "newer" and found[4] == "old"
+
+
 def test_a_version_without_cursor_leaves_the_jobs_cursor(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "mixed"))
     rows = spark.createDataFrame([(1, "a")], "id bigint, v string")
