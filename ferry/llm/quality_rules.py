@@ -3,9 +3,9 @@
 Plain rules come first: a document needs 50 words, and at most half of them may lie in
 repeated three-word windows. Then each n-gram of three bytes is hashed to a bucket, and
 a document's score is the mean log-likelihood ratio of its n-grams between two
-multinomials over the buckets: one of trusted documents (labelled good, a bounded
-sample) and one of the whole raw corpus. A document stays if its score reaches the
-threshold; nothing is drawn at random, so the same document always gets the same verdict.
+multinomials over the buckets: one of all trusted documents (those labelled good) and one
+of the whole raw corpus. A document stays if its score reaches the threshold that best
+parts all documents labelled good from those labelled bad; nothing is drawn at random, so the same document always gets the same verdict.
 
 A null text has no words and fails the rules. Repeated rows get the same verdict.
 """
@@ -20,15 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.batches import portions, utf8
-from ferry.llm.samples import one_text
 
 SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 50
 REPEATED_PERCENT = 50
 BUCKETS = 1 << 16
-#: Labelled documents that the trusted multinomial and the threshold are fitted on, at most.
-LABELLED_SAMPLE = 10_000
+#: Scores are counted in steps of this size, which bounds how many counts the threshold is found from.
+SCORE_STEP = 1e-4
 SMOOTHING = 0.5
 
 
@@ -89,36 +88,39 @@ def score(text: bytes, ratios: np.ndarray) -> float:
     return float(ratios[buckets(text)].mean()) if len(text) > 2 else 0.0
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_SAMPLE) -> list[tuple[bytes, int]]:
-    """Texts with their ``quality``, at most ``limit``, chosen by a hash of their ids."""
-    chosen = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    return [((r["text"] or "").encode(), r["quality"]) for r in one_text(docs, chosen).toLocalIterator()]
+def score_counts(docs: DataFrame, known: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """How many labelled documents that pass the plain rules are ``good`` and ``bad`` at each ``step`` of the score."""
 
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            steps = [None if fails(len(w := t.split()), repeated_words(w)) else round(score(t, ratios) / SCORE_STEP)
+                     for t in utf8(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(steps, pa.int64())], ["doc_id", "step"])
+
+    steps = docs.selectExpr("CAST(doc_id AS BIGINT) doc_id", "text").mapInArrow(scored, "doc_id BIGINT, step BIGINT")
+    return (steps.where("step IS NOT NULL").join(known, "doc_id").groupBy("step")
+            .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")))
+
+
+def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The score that best parts good from bad, in the middle of the gap it falls in.
 
-def best_threshold(good: np.ndarray, bad: np.ndarray) -> float:
-    """The score that best parts good from bad, in the middle of the gap it falls in."""
-    if not len(bad) or not len(good):
+    ``good`` and ``bad`` count the documents at each of the ascending ``scores``.
+    """
+    if not good.sum() or not bad.sum():
         return -np.inf
-    edges = np.unique(np.concatenate([good, bad]))
-    middles = np.concatenate([[edges[0] - 1], (edges[1:] + edges[:-1]) / 2])
-    lost = np.searchsorted(np.sort(good), middles) / len(good)
-    caught = np.searchsorted(np.sort(bad), middles) / len(bad)
+    middles = np.concatenate([[scores[0] - 1], (scores[1:] + scores[:-1]) / 2])
+    lost, caught = ((np.cumsum(n) - n) / n.sum() for n in (good, bad))
     return float(middles[np.argmax(caught - 2 * lost)])
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """The log ratio of each bucket and the least score of a document that stays."""
-    sample = labelled_sample(docs, labels)
-    raw = log_shares(bucket_counts(docs, "n"))
-    trusted = np.full(BUCKETS, SMOOTHING)
-    for text, quality in sample:
-        if quality == 1:
-            np.add.at(trusted, buckets(text), 1)
-    ratios = (np.log(trusted / trusted.sum()) - raw).astype(np.float32)
-    enough = [(score(t, ratios), q) for t, q in sample if not fails(len(w := t.split()), repeated_words(w))]
-    scores = np.array([s for s, _ in enough]), np.array([q for _, q in enough])
-    return ratios, best_threshold(scores[0][scores[1] == 1], scores[0][scores[1] == 0])
+    """The log ratio of each bucket and the least score of a document that stays, from all labelled documents."""
+    known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality").distinct()
+    trusted = docs.join(known.where("quality = 1"), "doc_id", "left_semi")
+    ratios = (log_shares(bucket_counts(trusted, "n")) - log_shares(bucket_counts(docs, "n"))).astype(np.float32)
+    counts = np.array(score_counts(docs, known, ratios).orderBy("step").collect(), np.int64).reshape(-1, 3)
+    return ratios, best_threshold(counts[:, 0] * SCORE_STEP, counts[:, 1], counts[:, 2])
 
 
 def fails(n_words: int, n_repeated: int) -> bool:

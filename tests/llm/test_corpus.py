@@ -243,6 +243,17 @@ def test_articles_in_a_sidebar_are_no_main_text():
     assert html_text.main_text(page) == story.strip()
 
 
+def test_quality_is_learnt_from_all_labelled_documents(spark):
+    docs = spark.range(12_000).selectExpr("id doc_id", "repeat(concat(sha2(string(id), 256), ' '), 2) text")
+    ratios, threshold = quality_rules.fit(docs, labels(docs))
+    assert not ratios.any() and threshold == -np.inf
+
+
+def test_quality_threshold_parts_good_from_bad():
+    scores, good, bad = np.array([-2.0, -1.0, 0.5, 1.5]), np.array([0, 1, 9, 5]), np.array([7, 5, 1, 0])
+    assert quality_rules.best_threshold(scores, good, bad) == -0.25
+
+
 def slow_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
