@@ -29,6 +29,8 @@ BUCKETS = 1 << 16
 #: Scores are counted in steps of this size, which bounds how many counts the threshold is found from.
 SCORE_STEP = 1e-4
 SMOOTHING = 0.5
+#: Bitmaps of 4 kB, for 32,768 ids each, that are sent to every executor at most.
+MOST_BITMAPS = 1 << 14
 
 
 def repeated_words(words: list[bytes], width: int = 3) -> int:
@@ -114,10 +116,26 @@ def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> flo
     return float(middles[np.argmax(caught - 2 * lost)])
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is among ``ids``, as a semi join finds them.
+
+    Ids close to each other are sent to the documents as bitmaps, one bit for each, so no text is
+    shuffled. Ids too scattered for that are left to Spark's own choice of a join.
+    """
+    whole = F.col("doc_id").cast("bigint")
+    block, place = F.bitmap_bucket_number(whole), F.bitmap_bit_position(whole)
+    if ids.select(block.alias("block")).distinct().count() > MOST_BITMAPS:
+        return docs.join(ids, "doc_id", "left_semi")
+    maps = ids.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.join(F.broadcast(maps), block == F.col("_block"))
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns))
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """The log ratio of each bucket and the least score of a document that stays, from all labelled documents."""
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality").distinct()
-    trusted = docs.join(known.where("quality = 1"), "doc_id", "left_semi")
+    trusted = with_ids(docs, known.where("quality = 1").select("doc_id"))
     ratios = (log_shares(bucket_counts(trusted, "n")) - log_shares(bucket_counts(docs, "n"))).astype(np.float32)
     counts = np.array(score_counts(docs, known, ratios).orderBy("step").collect(), np.int64).reshape(-1, 3)
     return ratios, best_threshold(counts[:, 0] * SCORE_STEP, counts[:, 1], counts[:, 2])

@@ -249,6 +249,19 @@ def test_quality_is_learnt_from_all_labelled_documents(spark):
     assert not ratios.any() and threshold == -np.inf
 
 
+@pytest.mark.parametrize("most", [quality_rules.MOST_BITMAPS, 1])
+def test_trusted_documents_are_found_without_moving_texts(spark, monkeypatch, most):
+    monkeypatch.setattr(quality_rules, "MOST_BITMAPS", most)
+    ids = [None, -40_000, -32_768, -9, -1, 0, 1, 7, 8, 9, 32_767, 32_768, 32_769, 65_536, 2 ** 40, 2 ** 63 - 1]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids + ids[:7]], "doc_id bigint, text string")
+    chosen = spark.createDataFrame([(i,) for i in ids[1::2]], "doc_id bigint")
+    found = quality_rules.with_ids(docs, chosen)
+    assert sorted(map(tuple, found.collect())) == sorted((i, f"text {i}") for i in ids + ids[:7] if i in ids[1::2])
+    if most > 1:
+        with_text = [line for line in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in line]
+        assert with_text and all("rightHint=(strategy=broadcast)" in line for line in with_text)
+
+
 def test_quality_threshold_parts_good_from_bad():
     scores, good, bad = np.array([-2.0, -1.0, 0.5, 1.5]), np.array([0, 1, 9, 5]), np.array([7, 5, 1, 0])
     assert quality_rules.best_threshold(scores, good, bad) == -0.25
