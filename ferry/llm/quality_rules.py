@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferry.functions.bitmaps import marked
 from ferry.llm.batches import portions, utf8
 
 SPACE = b" \t\n\x0b\x0c\r"
@@ -123,13 +124,9 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     shuffled. Ids too scattered for that are left to Spark's own choice of a join.
     """
     whole = F.col("doc_id").cast("bigint")
-    block, place = F.bitmap_bucket_number(whole), F.bitmap_bit_position(whole)
-    if ids.select(block.alias("block")).distinct().count() > MOST_BITMAPS:
+    if ids.select(F.bitmap_bucket_number(whole)).distinct().count() > MOST_BITMAPS:
         return docs.join(ids, "doc_id", "left_semi")
-    maps = ids.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (docs.join(F.broadcast(maps), block == F.col("_block"))
-            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns))
+    return marked(docs, whole, ids, whole, "_among").where("_among").drop("_among")
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:

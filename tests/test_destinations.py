@@ -182,6 +182,25 @@ def test_a_merge_moves_the_stored_rows_once(spark, tmp_path):
     assert plans[0].where(store.bucket_of(F.col("id"), 7) != F.spark_partition_id() % 7).count() == 0
 
 
+def test_a_merge_by_key_joins_only_rows_that_may_change(spark, tmp_path):
+    joined = []
+
+    def combine(old, delta):
+        joined.append(old.count())
+        return merge.upsert(old, delta, "id")
+
+    table = VersionedTable(spark, str(tmp_path / "few"), n_buckets=5)
+    rows = [(i, "old") for i in range(2000)] + [(None, "no key"), (7, "twice")]
+    table.create(spark.createDataFrame(rows, "id bigint, v string"), "id")
+    for value in ("new", "newer"):
+        delta = spark.createDataFrame([(i, value) for i in range(0, 40_000, 400)] + [(7, value)], "id bigint, v string")
+        table.merge(delta, "id", combine, by_key=True)
+    found = sorted(map(tuple, table.read().collect()), key=str)
+    kept = [r for r in rows if r[0] is None or r[0] % 400 and r[0] != 7]
+    assert found == sorted(kept + [(i, "newer") for i in range(0, 40_000, 400)] + [(7, "newer")] * 2, key=str)
+    assert max(joined) < 500
+
+
 def test_rows_placed_by_an_older_hash_are_placed_anew(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as older:
         older.setattr(store, "PLACED_BY", None)
