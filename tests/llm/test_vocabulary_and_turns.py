@@ -29,6 +29,8 @@ def test_variants_equal_a_comparison_of_all_words(spark):
     chance = np.random.default_rng(1)
     stems = ["".join(chance.choice(list("abé"), chance.integers(6, 12))) for _ in range(60)]
     used = [*stems * 12, *("".join(c for c in w if chance.random() > 0.06) for w in stems * 12), "Übermut", "übermuts", "a" * 3_000]
+    # A variant of a variant, which is two edits from the last form.
+    used += ["wandernd"] * 80 + ["wandernt"] * 12 + ["wanderst"] * 2
     chance.shuffle(used)
     docs = [(i, ", ".join(used[i::40]), "x", 1, 1, "x") for i in range(40)] + [(None, None, *[None] * 4), (7, "", "", 0, 0, "")]
     docs += docs[:3]
